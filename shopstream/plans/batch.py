@@ -455,7 +455,7 @@ def search_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_request_batch(read_table(spark, data_dir, "search_requests"), _sales(spark, data_dir))
 
 
-def sale_search_hits(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE,
+def sale_search(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE,
                      keyword: str | None = DEFAULT_KEYWORD) -> DataFrame:
     """Sale lines of one day matching a keyword, in search order."""
     return search.ranked_hits(search.sale_search(_sales(spark, data_dir), date, keyword))
