@@ -11,8 +11,8 @@ A line may be delivered more than once (same ``line_id``, same content).
   explicit all-text schema; ``log_rejects`` holds the lines that cannot be
   parsed or name no device.  Every distinct line lands in exactly one of them.
 
-Parsing happens before de-duplication, so the shuffle that removes repeated
-lines carries only the narrow parsed columns, never the raw bodies.
+Each body is parsed once, and repeated deliveries are removed by one
+aggregation on ``line_id`` after the parse.
 """
 
 from __future__ import annotations
@@ -75,29 +75,45 @@ def classify_app_logs(lines: DataFrame) -> DataFrame:
     )
 
 
+def distinct_logs(lines: DataFrame) -> DataFrame:
+    """Every distinct line, parsed once: kind, reason and all typed fields.
+
+    Repeated deliveries are collapsed by one aggregate on ``line_id`` whose input
+    is the parsed row.  Filters on ``kind`` therefore sit above the aggregate:
+    Spark cannot push them below it, so no body is parsed twice, and the parse
+    runs wherever the rows are when the aggregate's shuffle starts.  The raw
+    body is carried only for rejected lines, which are few.
+    """
+    classified = classify_app_logs(lines).withColumn(
+        "body", F.when(F.col("kind") == F.lit("reject"), F.col("body"))
+    )
+    payload = [c for c in classified.columns if c != "line_id"]
+    return (
+        classified.groupBy("line_id")
+        .agg(F.any_value(F.struct(*payload)).alias("_r"))
+        .select("line_id", *[F.col(f"_r.{c}").alias(c) for c in payload])
+    )
+
+
 def startup_logs(lines: DataFrame) -> DataFrame:
     """Typed start-up rows, one per distinct ``line_id`` (repeated deliveries count once)."""
-    rows = classify_app_logs(lines).where(F.col("kind") == "startup").select(*STARTUP_COLUMNS)
-    return rows.dropDuplicates(["line_id"])
+    return distinct_logs(lines).where(F.col("kind") == "startup").select(*STARTUP_COLUMNS)
 
 
 def event_logs(lines: DataFrame) -> DataFrame:
     """Typed event rows (every readable line whose type is not exactly 'startup')."""
-    rows = classify_app_logs(lines).where(F.col("kind") == "event").select(*EVENT_COLUMNS)
-    return rows.dropDuplicates(["line_id"])
+    return distinct_logs(lines).where(F.col("kind") == "event").select(*EVENT_COLUMNS)
 
 
 def log_rejects(lines: DataFrame) -> DataFrame:
     """Quarantined lines with the reason: ``not_json`` or ``no_mid``."""
-    rows = classify_app_logs(lines).where(F.col("kind") == "reject").select(*REJECT_COLUMNS)
-    return rows.dropDuplicates(["line_id"])
+    return distinct_logs(lines).where(F.col("kind") == "reject").select(*REJECT_COLUMNS)
 
 
 def all_logs(lines: DataFrame) -> DataFrame:
     """Start-ups and events together (``kind`` tells which), one row per distinct line."""
     cols = ["line_id", "kind", "mid", "uid", "evid", "pgid", "npgid", "itemid", "ts", "log_date", "log_hour"]
-    rows = classify_app_logs(lines).where(F.col("kind") != "reject").select(*cols)
-    return rows.dropDuplicates(["line_id"])
+    return distinct_logs(lines).where(F.col("kind") != "reject").select(*cols)
 
 
 def stamp_and_route(lines: DataFrame) -> DataFrame:
@@ -109,11 +125,20 @@ def stamp_and_route(lines: DataFrame) -> DataFrame:
     out here and quarantined by :func:`log_rejects`.
     """
     is_start = F.from_json(F.col("body"), "type string")["type"] == F.lit("startup")
-    rows = lines.where(is_json_object("body")).select(
+    is_object = is_json_object("body")
+    rows = lines.select(
         "line_id",
+        is_object.alias("_is_object"),
         F.when(F.coalesce(is_start, F.lit(False)), F.lit(START_TOPIC)).otherwise(F.lit(EVENT_TOPIC)).alias("topic"),
         F.col("received_ms").alias("ts"),
         utc_date_of_ms("received_ms").alias("log_date"),
-        stamp_json("body", "received_ms").alias("stamped"),
+        F.when(is_object, stamp_json("body", "received_ms")).alias("stamped"),
+    )
+    payload = ["_is_object", "topic", "ts", "log_date", "stamped"]
+    return (
+        rows.groupBy("line_id")
+        .agg(F.any_value(F.struct(*payload)).alias("_r"))
+        .select("line_id", *[F.col(f"_r.{c}").alias(c) for c in payload])
+        .where(F.col("_is_object"))
+        .select(*INGEST_COLUMNS)
     )
-    return rows.dropDuplicates(["line_id"])

@@ -22,6 +22,7 @@ from shopstream.sources import (
     overwrite_partitions,
     publish_topics,
     read_table,
+    spread_by_key,
     upsert_partitioned,
     write_keyed_table,
 )
@@ -48,11 +49,11 @@ def _read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "app_log_lines")
+    return spread_by_key(read_table(spark, data_dir, "app_log_lines"), "line_id")
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cdc_entries")
+    return spread_by_key(read_table(spark, data_dir, "cdc_entries"), "seq")
 
 
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:

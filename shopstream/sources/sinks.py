@@ -59,7 +59,7 @@ def upsert_partitioned(
     path: str,
     keys: list[str],
     partition_col: str,
-    order: list[str] | None = None,
+    order: list[Column | str] | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into the Parquet table at ``path``, keyed by ``keys``.
 
@@ -68,21 +68,23 @@ def upsert_partitioned(
     ``updates`` are read and rewritten.  Returns the stored table.
     """
     columns = updates.columns
-    new_rows = updates.withColumn("_is_new", F.lit(1))
-    if path_exists(spark, path):
-        touched = updates.select(partition_col).distinct()
-        stored = (
-            spark.read.parquet(path)
-            .join(touched, partition_col, "left_semi")
-            .select(*columns)
-            .withColumn("_is_new", F.lit(0))
-        )
-        candidates = stored.unionByName(new_rows)
-    else:
-        candidates = new_rows
     rank = list(order or []) + ["_is_new"]
-    merged = latest_per_key(candidates, keys, rank).select(*columns)
+    new_rows = updates.withColumn("_is_new", F.lit(1))
+    if not path_exists(spark, path):
+        merged = latest_per_key(new_rows, keys, rank).select(*columns)
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        return spark.read.parquet(path).select(*columns)
+
+    touched = updates.select(partition_col).distinct()
+    stored = (
+        spark.read.parquet(path)
+        .join(touched, partition_col, "left_semi")
+        .select(*columns)
+        .withColumn("_is_new", F.lit(0))
+    )
+    merged = latest_per_key(stored.unionByName(new_rows), keys, rank).select(*columns)
 
+    # The merged rows read the target, so they are staged before the target is overwritten.
     staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     (

@@ -26,6 +26,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a static scan by ``key`` when it has fewer partitions than the cluster has cores.
+
+    Raw tables are de-duplicated on a key right after parsing, so the shuffle on
+    that key is needed anyway; doing it before the CPU-heavy parse lets a scan of
+    a few large row groups use every core.  A scan that is already wide (the
+    normal case for large inputs) is returned unchanged and parsed in place.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def read_table_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
