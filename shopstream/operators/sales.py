@@ -82,8 +82,12 @@ def join_lines_to_orders(orders: DataFrame, lines: DataFrame, tolerance_s: int |
     return l.join(o, cond, "inner")
 
 
-def enrich_with_users(pairs: DataFrame, users: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Add buyer gender, level and age (whole 365-day periods to ``as_of``); unknown buyers get age 0."""
+def enrich_with_users(pairs: DataFrame, users: DataFrame, as_of: str = DEFAULT_AS_OF,
+                      carry: list[str] | None = None) -> DataFrame:
+    """Add buyer gender, level and age (whole 365-day periods to ``as_of``); unknown buyers get age 0.
+
+    ``carry`` names extra columns of ``pairs`` kept in the result.
+    """
     u = users.select(
         F.col("id").alias("user_id"),
         F.col("gender").alias("user_gender"),
@@ -95,7 +99,7 @@ def enrich_with_users(pairs: DataFrame, users: DataFrame, as_of: str = DEFAULT_A
         "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",
         "user_gender",
         F.coalesce("_age", F.lit(0)).cast("int").alias("user_age"),
-        "user_level", "sku_price", "sku_name", "dt",
+        "user_level", "sku_price", "sku_name", "dt", *(carry or []),
     )
 
 

@@ -5,6 +5,7 @@ from shopstream.sources.sinks import (
     latest_per_key,
     overwrite_partitions,
     path_exists,
+    read_live,
     upsert_partitioned,
     write_keyed_table,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "path_exists",
     "publish_topics",
     "publish_topics_stream",
+    "read_live",
     "read_table",
     "read_table_stream",
     "read_topic",

@@ -60,35 +60,39 @@ def upsert_partitioned(
     keys: list[str],
     partition_col: str,
     order: list[Column | str] | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into the Parquet table at ``path``, keyed by ``keys``.
 
     Per key, the row with the greatest ``order`` columns wins; without
-    ``order`` the new row wins over the stored one.  Only partitions present in
-    ``updates`` are read and rewritten.  Returns the stored table.
+    ``order`` the new row wins over the stored one.  ``columns`` are the stored
+    columns (default: all of ``updates``).  To delete a key, store a row with a
+    true ``_tombstone`` column and read the table with :func:`read_live`.
+    Only partitions present in ``updates`` are read and rewritten.  Returns the
+    stored table.
     """
-    columns = updates.columns
+    columns = columns or updates.columns
+    schema = updates.select(*columns).schema
     rank = list(order or []) + ["_is_new"]
     new_rows = updates.withColumn("_is_new", F.lit(1))
     if not path_exists(spark, path):
         merged = latest_per_key(new_rows, keys, rank).select(*columns)
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return spark.read.parquet(path).select(*columns)
+        return spark.read.schema(schema).parquet(path).select(*columns)
 
     touched = updates.select(partition_col).distinct()
     stored = (
-        spark.read.parquet(path)
+        spark.read.schema(schema).parquet(path)
         .join(touched, partition_col, "left_semi")
-        .select(*columns)
         .withColumn("_is_new", F.lit(0))
     )
-    merged = latest_per_key(stored.unionByName(new_rows), keys, rank).select(*columns)
+    merged = latest_per_key(stored.unionByName(new_rows.select(*columns, "_is_new")), keys, rank).select(*columns)
 
     # The merged rows read the target, so they are staged before the target is overwritten.
     staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(schema).parquet(staging)
         .select(*columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -96,7 +100,16 @@ def upsert_partitioned(
         .parquet(path)
     )
     _remove_own_staging(spark, staging)
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(schema).parquet(path).select(*columns)
+
+
+def read_live(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read an upserted table without its deleted keys (rows whose ``_tombstone`` is true)."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    stored = reader.parquet(path)
+    if "_tombstone" not in stored.columns:
+        return stored
+    return stored.where(~F.col("_tombstone")).drop("_tombstone")
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
