@@ -15,7 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.operators import activity, alerts, applogs, cdc, orders, quality, reports, sales, search, sketches
+from shopstream.operators import (
+    activity,
+    alerts,
+    applogs,
+    cdc,
+    graphs,
+    models,
+    orders,
+    quality,
+    reports,
+    sales,
+    search,
+    sketches,
+)
 from shopstream.session import new_run_dir
 from shopstream.sources import (
     archive_json_lines,
@@ -472,3 +485,49 @@ def hit_gender_counts(spark: SparkSession, data_dir: str, date: str = DEFAULT_DA
                       keyword: str | None = DEFAULT_KEYWORD) -> DataFrame:
     """A search's hits per buyer gender (three most frequent)."""
     return search.hit_gender_counts(search.sale_search(_sales(spark, data_dir), date, keyword))
+
+
+# -- graphs -------------------------------------------------------------------
+
+
+def account_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts grouped into clusters linked through shared devices."""
+    return graphs.account_device_clusters(applogs.all_logs(_lines(spark, data_dir)))
+
+
+def page_rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stationary visit share of every app page implied by page-to-page moves."""
+    ranks = graphs.page_rank(activity.page_transition_counts(_events(spark, data_dir)))
+    return ranks.select("page", "rank")
+
+
+# -- learned reports ----------------------------------------------------------
+
+
+def abuse_device_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abuse likelihood of every device from a model trained on reviewed devices."""
+    lines = _lines(spark, data_dir)
+    logs = applogs.all_logs(lines)
+    windows = alerts.coupon_alert_windows(applogs.event_logs(lines))
+    features = models.device_abuse_features(logs, windows)
+    return models.abuse_device_scores(features, read_table(spark, data_dir, "device_reviews"))
+
+
+def device_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each recently active device returns the next day."""
+    return models.device_return_forecast(applogs.all_logs(_lines(spark, data_dir)))
+
+
+def hourly_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next day's order amount per hour from the past days' hourly series."""
+    return models.hourly_gmv_forecast(_order_table(spark, data_dir))
+
+
+def user_segments(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Buyer segments by recency, frequency and order amount."""
+    return models.user_segments(_order_table(spark, data_dir), as_of)
+
+
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten product recommendations per device from its clicks, carts, favourites and coupon claims."""
+    return models.item_recommendations(_events(spark, data_dir))
