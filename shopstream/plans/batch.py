@@ -531,3 +531,9 @@ def user_segments(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten product recommendations per device from its clicks, carts, favourites and coupon claims."""
     return models.item_recommendations(_events(spark, data_dir))
+
+
+def search_response(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE,
+                    keyword: str | None = DEFAULT_KEYWORD, page: int = 1, size: int = 10) -> DataFrame:
+    """One product search as a single response: total hits, age and gender shares, one page of lines."""
+    return search.search_response(_sales(spark, data_dir), date, keyword, page, size)
