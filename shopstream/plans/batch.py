@@ -35,7 +35,7 @@ from shopstream.sources import (
     overwrite_partitions,
     publish_topics,
     read_table,
-    spread_by_key,
+    spread_small_scan,
     upsert_partitioned,
     write_keyed_table,
 )
@@ -62,11 +62,11 @@ def _read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_by_key(read_table(spark, data_dir, "app_log_lines"), "line_id")
+    return spread_small_scan(read_table(spark, data_dir, "app_log_lines"))
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_by_key(read_table(spark, data_dir, "cdc_entries"), "seq")
+    return spread_small_scan(read_table(spark, data_dir, "cdc_entries"))
 
 
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from shopstream.sources.sinks import (
     upsert_partitioned,
     write_keyed_table,
 )
-from shopstream.sources.tables import read_table, read_table_stream, scan_stored, spread_by_key, table_path
+from shopstream.sources.tables import read_table, read_table_stream, scan_stored, spread_small_scan, table_path
 from shopstream.sources.topics import publish_topics, publish_topics_stream, read_topic, read_topic_stream
 
 __all__ = [
@@ -25,7 +25,7 @@ __all__ = [
     "read_topic",
     "read_topic_stream",
     "scan_stored",
-    "spread_by_key",
+    "spread_small_scan",
     "table_path",
     "upsert_partitioned",
     "write_keyed_table",

@@ -8,6 +8,7 @@ and push filters down without schema inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.schemas import RAW_TABLES
 
@@ -26,18 +27,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def spread_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a static scan by ``key`` when it has fewer partitions than the cluster has cores.
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a static scan over all cores when it yields fewer partitions than the cluster has cores.
 
-    Raw tables are de-duplicated on a key right after parsing, so the shuffle on
-    that key is needed anyway; doing it before the CPU-heavy parse lets a scan of
-    a few large row groups use every core.  A scan that is already wide (the
-    normal case for large inputs) is returned unchanged and parsed in place.
+    A raw table stored as a few large row groups would otherwise be parsed by a
+    few tasks.  Rows are spread by a hash of their position in the scan, which
+    is fixed for a given file split (so a retried task sends each row to the
+    same place) and unrelated to any key: even a heavily repeated key cannot
+    concentrate in one task.  The de-duplication that follows still collapses
+    copies map-side before its own shuffle.  A scan that is already wide (the
+    normal case for large inputs) is returned unchanged.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, key)
+    return df.repartition(target, F.monotonically_increasing_id())
 
 
 def read_table_stream(
