@@ -47,6 +47,28 @@ def route_topic(table_name: Column | str = "table_name", event_type: Column | st
     return expr
 
 
+def cdc_row_changes(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
+    """Row-data entries of one database (transaction markers and other databases dropped).
+
+    Both conditions are plain column comparisons, so they reach the Parquet scan
+    as pushed filters.
+    """
+    return entries.where((F.col("database") == F.lit(database)) & (F.col("entry_type") == F.lit(ROW_DATA)))
+
+
+def routable_changes(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
+    """Row changes of the routed tables and change types: a superset of what is routed.
+
+    Written as IN lists so the scan can skip other tables' entries; the exact
+    routing rule is applied afterwards.
+    """
+    tables = [source for source, _, _ in ROUTES]
+    changes = sorted({c for _, cs, _ in ROUTES for c in cs})
+    return cdc_row_changes(entries, database).where(
+        F.col("table_name").isin(*tables) & F.col("event_type").isin(*changes)
+    )
+
+
 def cdc_split(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
     """One row per changed row of a routed entry: seq, row_pos (1-based), topic, arrival_time, after.
 
@@ -55,7 +77,7 @@ def cdc_split(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
     shuffle, so markers, DDL and other databases never cross the network.
     """
     routed = (
-        entries.where((F.col("database") == F.lit(database)) & (F.col("entry_type") == F.lit(ROW_DATA)))
+        routable_changes(entries, database)
         .select("seq", "arrival_time", route_topic().alias("topic"), "rows")
         .where(F.col("topic").isNotNull())
         .dropDuplicates(["seq"])

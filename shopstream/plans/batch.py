@@ -66,11 +66,12 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, data_dir, "cdc_entries"))
+    return read_table(spark, data_dir, "cdc_entries")
 
 
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cdc.cdc_split(_entries(spark, data_dir))
+    # The row-data filter goes below the spreading step so it reaches the scan as a pushed filter.
+    return cdc.cdc_split(spread_small_scan(cdc.routable_changes(_entries(spark, data_dir))))
 
 
 def _startups(spark: SparkSession, data_dir: str) -> DataFrame:

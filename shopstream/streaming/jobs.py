@@ -138,7 +138,7 @@ def start_cdc_split(entries: DataFrame, out_root: str, checkpoint: str, lateness
                     trigger: dict | None = None) -> StreamingQuery:
     """Route arriving change entries into the order, order-line and user topics under ``out_root/topics``."""
     routed_entries = (
-        entries.where((F.col("database") == F.lit(cdc.SHOP_DATABASE)) & (F.col("entry_type") == F.lit(cdc.ROW_DATA)))
+        cdc.cdc_row_changes(entries)
         .select("seq", "arrival_time", cdc.route_topic().alias("topic"), "rows")
         .where(F.col("topic").isNotNull())
         .withWatermark("arrival_time", lateness)
