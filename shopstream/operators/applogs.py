@@ -116,29 +116,38 @@ def all_logs(lines: DataFrame) -> DataFrame:
     return distinct_logs(lines).where(F.col("kind") != "reject").select(*cols)
 
 
-def stamp_and_route(lines: DataFrame) -> DataFrame:
-    """The collector's step, one row per distinct line with a JSON-object body.
+def ingest_rows(lines: DataFrame) -> DataFrame:
+    """The collector's step for every distinct line: routing and stamping, or the raw body to quarantine.
 
-    ``stamped`` is the body with ``ts`` set to the receive time (as a number);
-    ``topic`` is ``start`` for type exactly 'startup', else ``event`` (a missing
-    device does not stop routing).  Bodies that are not JSON objects are left
-    out here and quarantined by :func:`log_rejects`.
+    ``is_object`` tells whether the body is a JSON object.  Objects get
+    ``topic`` and ``stamped`` (the body with ``ts`` set to the receive time as a
+    number); other lines keep ``body`` for the quarantine.
     """
     is_start = F.from_json(F.col("body"), "type string")["type"] == F.lit("startup")
     is_object = is_json_object("body")
     rows = lines.select(
         "line_id",
-        is_object.alias("_is_object"),
+        is_object.alias("is_object"),
         F.when(F.coalesce(is_start, F.lit(False)), F.lit(START_TOPIC)).otherwise(F.lit(EVENT_TOPIC)).alias("topic"),
         F.col("received_ms").alias("ts"),
         utc_date_of_ms("received_ms").alias("log_date"),
         F.when(is_object, stamp_json("body", "received_ms")).alias("stamped"),
+        F.when(~is_object, F.col("body")).alias("body"),
     )
-    payload = ["_is_object", "topic", "ts", "log_date", "stamped"]
+    payload = ["is_object", "topic", "ts", "log_date", "stamped", "body"]
     return (
         rows.groupBy("line_id")
         .agg(F.any_value(F.struct(*payload)).alias("_r"))
         .select("line_id", *[F.col(f"_r.{c}").alias(c) for c in payload])
-        .where(F.col("_is_object"))
-        .select(*INGEST_COLUMNS)
     )
+
+
+def stamp_and_route(lines: DataFrame) -> DataFrame:
+    """The collector's step, one row per distinct line with a JSON-object body.
+
+    ``stamped`` is the body with ``ts`` set to the receive time (as a number);
+    ``topic`` is ``start`` for type exactly 'startup', else ``event`` (a missing
+    device does not stop routing).  Bodies that are not JSON objects are left
+    out here and quarantined by :func:`log_rejects`.
+    """
+    return ingest_rows(lines).where(F.col("is_object")).select(*INGEST_COLUMNS)

@@ -134,17 +134,20 @@ def log_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None)
     Returns the routed rows as published.
     """
     root = _warehouse(spark, warehouse, "log-ingest")
-    routed = applogs.stamp_and_route(_lines(spark, data_dir)).persist()
+    rows = applogs.ingest_rows(_lines(spark, data_dir)).persist()
     try:
+        routed = rows.where("is_object")
         archive_json_lines(routed, f"{root}/archive", "log_date", "stamped")
         publish_topics(
             routed.select("topic", "line_id", "ts", "log_date", F.col("stamped").alias("value")),
             f"{root}/topics",
         )
-        rejects = applogs.log_rejects(_lines(spark, data_dir))
-        write_keyed_table(rejects.where(F.col("reason") == "not_json"), f"{root}/quarantine")
+        quarantine = rows.where(~F.col("is_object")).select(
+            "line_id", F.lit("not_json").alias("reason"), F.col("ts").alias("received_ms"), "body"
+        )
+        write_keyed_table(quarantine, f"{root}/quarantine")
     finally:
-        routed.unpersist()
+        rows.unpersist()
     stored = spark.read.parquet(f"{root}/topics")
     return stored.select(
         "line_id", "topic", "ts", F.col("log_date").cast("date").alias("log_date"), F.col("value").alias("stamped")
@@ -167,13 +170,17 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dau_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Maintain the daily-active-device table (partitioned by log_date, keyed by (log_date, mid))."""
     root = _warehouse(spark, warehouse, "dau")
-    lines = _lines(spark, data_dir)
-    write_keyed_table(applogs.log_rejects(lines), f"{root}/log_rejects")
-    dau = activity.first_per_device_day(applogs.startup_logs(lines))
-    upsert_partitioned(
-        spark, dau, f"{root}/dau", keys=["log_date", "mid"], partition_col="log_date",
-        order=[-F.col("ts"), -F.col("line_id")],
-    )
+    logs = applogs.distinct_logs(_lines(spark, data_dir)).persist()
+    try:
+        write_keyed_table(logs.where(F.col("kind") == "reject").select(*applogs.REJECT_COLUMNS), f"{root}/log_rejects")
+        startups = logs.where(F.col("kind") == "startup").select(*applogs.STARTUP_COLUMNS)
+        dau = activity.first_per_device_day(startups)
+        upsert_partitioned(
+            spark, dau, f"{root}/dau", keys=["log_date", "mid"], partition_col="log_date",
+            order=[-F.col("ts"), -F.col("line_id")],
+        )
+    finally:
+        logs.unpersist()
     return _read_back(spark, f"{root}/dau", dau.schema)
 
 
