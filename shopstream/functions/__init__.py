@@ -13,6 +13,8 @@ from shopstream.functions.jsonbody import after_image_map, is_json_object, stamp
 from shopstream.functions.texts import TOKEN_PATTERN, alert_id, has_all_tokens, mask_phone, search_tokens
 from shopstream.functions.times import (
     hour_of_datetime_text,
+    local_date_of_ms,
+    local_hour_of_ms,
     ms_to_timestamp,
     parse_iso_date,
     parse_utc_datetime,
@@ -21,6 +23,7 @@ from shopstream.functions.times import (
     utc_date_of_ms,
     utc_hour_of_ms,
     whole_years_365,
+    with_log_time,
 )
 
 __all__ = [
@@ -33,6 +36,8 @@ __all__ = [
     "has_all_tokens",
     "hour_of_datetime_text",
     "is_json_object",
+    "local_date_of_ms",
+    "local_hour_of_ms",
     "mask_phone",
     "ms_to_timestamp",
     "parse_iso_date",
@@ -48,4 +53,5 @@ __all__ = [
     "utc_date_of_ms",
     "utc_hour_of_ms",
     "whole_years_365",
+    "with_log_time",
 ]

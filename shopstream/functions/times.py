@@ -83,3 +83,25 @@ def whole_years_365(birthday: Column | str, as_of: str) -> Column:
     born = parse_iso_date(birthday)
     days = F.datediff(F.to_date(F.lit(as_of)), born)
     return F.coalesce((days / F.lit(365)).cast("int"), F.lit(0))
+
+
+def local_date_of_ms(ms: Column | str, tz: str = "UTC") -> Column:
+    """Calendar date of an epoch-millisecond value in time zone ``tz`` (DST-aware)."""
+    shifted = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(_col(ms)), tz))
+    return utc_date_of_ms(shifted)
+
+
+def local_hour_of_ms(ms: Column | str, tz: str = "UTC") -> Column:
+    """Two-digit hour of an epoch-millisecond value in time zone ``tz`` (DST-aware)."""
+    shifted = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(_col(ms)), tz))
+    return utc_hour_of_ms(shifted)
+
+
+def with_log_time(df, ts_col: str = "ts", tz: str = "UTC"):
+    """Add ``log_date`` and ``log_hour`` of an epoch-millisecond column in zone ``tz``.
+
+    The result does not depend on the session time zone.
+    """
+    if tz == "UTC":
+        return df.withColumn("log_date", utc_date_of_ms(ts_col)).withColumn("log_hour", utc_hour_of_ms(ts_col))
+    return df.withColumn("log_date", local_date_of_ms(ts_col, tz)).withColumn("log_hour", local_hour_of_ms(ts_col, tz))

@@ -133,3 +133,16 @@ def test_stamp_keeps_fields_and_replaces_ts(spark):
     assert rows[0] == {"mid": "m1", "uid": 7, "ts": T, "x": {"a": [1, 2]}, "f": 1.5, "b": True, "n": None}
     assert rows[1] == {"ts": T}
     assert rows[2] == {"ts": T}
+
+
+def test_log_time_in_another_zone(spark):
+    from shopstream.functions import with_log_time
+
+    # 2026-03-08 07:30 UTC is 23:30 on 03-07 in Los Angeles (PST, before the DST switch at 10:00 UTC)
+    # and 2026-03-08 10:30 UTC is 03:30 on 03-08 (PDT, after it).
+    ms = [1772955000000, 1772965800000]
+    df = spark.createDataFrame([(m,) for m in ms], "ts long")
+    got = [(r.log_date, r.log_hour) for r in with_log_time(df, "ts", "America/Los_Angeles").collect()]
+    assert got == [(dt.date(2026, 3, 7), "23"), (dt.date(2026, 3, 8), "03")]
+    utc = [(r.log_date, r.log_hour) for r in with_log_time(df, "ts").collect()]
+    assert utc == [(dt.date(2026, 3, 8), "07"), (dt.date(2026, 3, 8), "10")]
