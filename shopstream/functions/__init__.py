@@ -9,7 +9,13 @@ from shopstream.functions.amounts import (
     to_amount,
     to_count,
 )
-from shopstream.functions.jsonbody import after_image_map, is_json_object, stamp_json
+from shopstream.functions.jsonbody import (
+    after_image_map,
+    is_json_object,
+    parse_object,
+    parsed_is_object,
+    stamp_json,
+)
 from shopstream.functions.texts import TOKEN_PATTERN, alert_id, has_all_tokens, mask_phone, search_tokens
 from shopstream.functions.times import (
     hour_of_datetime_text,
@@ -41,7 +47,9 @@ __all__ = [
     "mask_phone",
     "ms_to_timestamp",
     "parse_iso_date",
+    "parse_object",
     "parse_utc_datetime",
+    "parsed_is_object",
     "percent",
     "round_half_up_1",
     "search_tokens",

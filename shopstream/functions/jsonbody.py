@@ -43,3 +43,21 @@ def after_image_map(after_columns: Column | str) -> Column:
         & ~F.exists(F.slice(cols, i + 2, F.greatest(F.size(cols), F.lit(1))), lambda y: y["name"].eqNullSafe(x["name"])),
     )
     return F.map_from_entries(last_of_name)
+
+
+CORRUPT = "_corrupt_record"
+
+
+def parse_object(text: Column | str, schema: str) -> Column:
+    """Parse JSON text into a struct of the DDL ``schema`` plus ``_corrupt_record``.
+
+    One pass gives both the fields and the validity test: ``_corrupt_record``
+    holds the text when it is not a complete JSON object (truncated text, other
+    text, arrays, scalars); empty or null text gives a null struct.
+    """
+    return F.from_json(_col(text), f"{schema}, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT})
+
+
+def parsed_is_object(parsed: Column) -> Column:
+    """True when a struct from :func:`parse_object` came from a complete JSON object."""
+    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))

@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions import is_json_object, stamp_json, utc_date_of_ms, utc_hour_of_ms
-from shopstream.schemas import EVENT_FIELDS, LOG_BODY, STARTUP_FIELDS
+from shopstream.functions import parse_object, parsed_is_object, stamp_json, utc_date_of_ms, utc_hour_of_ms
+from shopstream.schemas import EVENT_FIELDS, LOG_BODY, LOG_BODY_DDL, STARTUP_FIELDS
 
 STARTUP_COLUMNS = ["line_id", *STARTUP_FIELDS, "ts", "log_date", "log_hour"]
 EVENT_COLUMNS = ["line_id", *EVENT_FIELDS, "ts", "log_date", "log_hour"]
@@ -47,14 +47,9 @@ def classify_app_logs(lines: DataFrame) -> DataFrame:
     the body's values as text: numbers become their decimal text, and text is
     kept as sent.  ``ts`` is the receive time; a ``ts`` inside the body is ignored.
     """
-    is_object = is_json_object("body")
-    body = F.from_json(F.col("body"), LOG_BODY)
-    parsed = lines.select(
-        "line_id",
-        "received_ms",
-        "body",
-        is_object.alias("_is_object"),
-        body.alias("_f"),
+    body = parse_object("body", LOG_BODY_DDL)
+    parsed = lines.select("line_id", "received_ms", "body", body.alias("_f")).select(
+        "line_id", "received_ms", "body", parsed_is_object(F.col("_f")).alias("_is_object"), "_f"
     )
     reason = _reject_reason(F.col("_is_object"), F.col("_f.mid"))
     kind = (
@@ -123,8 +118,9 @@ def ingest_rows(lines: DataFrame) -> DataFrame:
     ``topic`` and ``stamped`` (the body with ``ts`` set to the receive time as a
     number); other lines keep ``body`` for the quarantine.
     """
-    is_start = F.from_json(F.col("body"), "type string")["type"] == F.lit("startup")
-    is_object = is_json_object("body")
+    head = parse_object("body", "type string")
+    is_start = head["type"] == F.lit("startup")
+    is_object = parsed_is_object(head)
     rows = lines.select(
         "line_id",
         is_object.alias("is_object"),

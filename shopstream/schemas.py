@@ -72,6 +72,7 @@ STARTUP_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs"]
 EVENT_FIELDS = ["mid", "uid", "appid", "area", "os", "type", "evid", "pgid", "npgid", "itemid"]
 LOG_BODY_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs", "evid", "pgid", "npgid", "itemid"]
 LOG_BODY = T.StructType([T.StructField(name, T.StringType()) for name in LOG_BODY_FIELDS])
+LOG_BODY_DDL = ", ".join(f"{name} string" for name in LOG_BODY_FIELDS)
 
 # -- change-feed after images (all values are text) ---------------------------
 
