@@ -38,8 +38,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     copies map-side before its own shuffle.  A scan that is already wide (the
     normal case for large inputs) is returned unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the RDD layer keep the scan as it is.
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target, F.monotonically_increasing_id())
 
