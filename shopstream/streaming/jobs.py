@@ -36,6 +36,7 @@ from shopstream.functions import (
 )
 from shopstream.operators import alerts, applogs, cdc, orders, sales
 from shopstream.schemas import USER_INFO_FIELDS
+from shopstream.session import checkpoint_root
 from shopstream.sources.sinks import path_exists, read_live, upsert_partitioned
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -369,9 +370,20 @@ def start_coupon_alerts(events: DataFrame, windows_path: str, alerts_path: str,
         changed.persist()
         try:
             window_cols = [*alerts.WINDOW_COLUMNS, "_tombstone", "_minute", "dt"]
-            upsert_partitioned(spark, changed.select(*window_cols), windows_path, keys=["mid", "window_start"],
-                               partition_col="dt", columns=window_cols)
-            touched = changed.select("mid", "_minute", "dt").distinct()
+            # Only alerting windows and retractions of windows stored as alerting change the tables.
+            delta = changed.where(~F.col("_tombstone"))
+            if path_exists(spark, windows_path):
+                stored_keys = read_live(spark, windows_path).select("mid", "window_start")
+                retracted = changed.where(F.col("_tombstone")).join(stored_keys, ["mid", "window_start"], "left_semi")
+                delta = delta.unionByName(retracted)
+            # Materialised before the window table is rewritten: later steps must not re-read the new table.
+            checkpoint_root(spark)
+            delta = delta.select(*window_cols).checkpoint()
+            if delta.isEmpty():
+                return
+            upsert_partitioned(spark, delta, windows_path, keys=["mid", "window_start"], partition_col="dt",
+                               columns=window_cols)
+            touched = delta.select("mid", "_minute", "dt").distinct()
             live = read_live(spark, windows_path).join(touched, ["mid", "_minute", "dt"], "left_semi")
             recomputed = alerts.alerts_from_windows(live.drop("_minute", "dt"))
             keys = touched.select(alert_id("mid", F.col("_minute") * 60_000).alias("alert_id"), "mid", "dt")
