@@ -41,9 +41,7 @@ def _hour_grid(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(h,) for h in HOURS], "hour string")
 
 
-def hourly_comparison(
-    rows: DataFrame, date_col: str, hour_col: str, value: Column, date: str = DEFAULT_DATE, zero_fill: bool = True
-) -> DataFrame:
+def hourly_comparison(rows: DataFrame, date_col: str, hour_col: str, value: Column, date: str = DEFAULT_DATE) -> DataFrame:
     """24 rows: ``value`` aggregated per hour on ``date`` (today) and the day before (yesterday).
 
     ``value`` is an aggregate expression; both days come from one scan of the
