@@ -9,7 +9,14 @@ from shopstream.sources.sinks import (
     upsert_partitioned,
     write_keyed_table,
 )
-from shopstream.sources.tables import read_table, read_table_stream, scan_stored, spread_small_scan, table_path
+from shopstream.sources.tables import (
+    read_table,
+    read_table_stream,
+    scan_stored,
+    scan_table,
+    spread_small_scan,
+    table_path,
+)
 from shopstream.sources.topics import publish_topics, publish_topics_stream, read_topic, read_topic_stream
 
 __all__ = [
@@ -25,6 +32,7 @@ __all__ = [
     "read_topic",
     "read_topic_stream",
     "scan_stored",
+    "scan_table",
     "spread_small_scan",
     "table_path",
     "upsert_partitioned",

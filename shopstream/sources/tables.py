@@ -66,3 +66,17 @@ def read_table_stream(
 def scan_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored (partitioned) table with partition discovery."""
     return spark.read.option("basePath", path).parquet(path)
+
+
+def scan_table(spark: SparkSession, source: str, table: str | None = None,
+               properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a report table from a Parquet folder, or from a database when ``source`` is a JDBC URL.
+
+    The JDBC form needs the database's driver on the classpath; filters on the
+    result are pushed into the database query where the driver allows.
+    """
+    if source.startswith("jdbc:"):
+        if not table:
+            raise ValueError("a JDBC source needs a table name")
+        return spark.read.jdbc(source, table, properties=properties or {})
+    return scan_stored(spark, source)
