@@ -287,3 +287,17 @@ def test_order_amount_check_nulls(spark):
     ln = ln.select("id", "order_id", F.col("p").cast("decimal(18,2)").alias("order_price"), "sku_num")
     r = orders.order_amount_check(o, ln).first()
     assert r.lines == 2 and r.line_total is None and r.diff is None and r.matches is None
+
+
+def test_order_rejects(spark):
+    rows = [
+        _entry(1, "order_info", "INSERT", [[("id", "o1"), ("create_time", "2026-03-05 10:00:00"), ("total_amount", "")]]),
+        _entry(2, "order_info", "INSERT", [[("id", "o2"), ("create_time", "2026-03-05T10:00:00")]]),
+        _entry(3, "order_info", "INSERT", [[("province_id", "9"), ("create_time", "2026-03-05 10:00:00")]]),
+        _entry(4, "order_info", "INSERT", [[("id", "o4"), ("create_time", None), ("total_amount", "n/a")]]),
+    ]
+    routed = cdc.cdc_split(spark.createDataFrame(rows, CDC_SCHEMA))
+    kept = {r.id: r for r in orders.order_rows(routed).collect()}
+    assert set(kept) == {"o1"} and kept["o1"].total_amount is None and kept["o1"].create_hour == "10"
+    rejected = sorted((r.reject_reason, r.id) for r in orders.order_rejects(routed).collect())
+    assert rejected == [("bad_create_time", "o2"), ("bad_create_time", "o4"), ("no_id", None)]
