@@ -317,10 +317,15 @@ def order_line_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_table_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Maintain the masked order table, partitioned by create_date and keyed by id."""
     root = _warehouse(spark, warehouse, "orders")
-    routed = _routed(spark, data_dir)
-    write_keyed_table(orders.order_rejects(routed), f"{root}/order_rejects")
-    table = orders.order_table(orders.order_rows(routed))
-    upsert_partitioned(spark, table, f"{root}/orders", keys=["id"], partition_col="create_date")
+    parsed = orders.order_rows_with_rejects(_routed(spark, data_dir)).persist()
+    try:
+        rejected = parsed.where(F.col("reject_reason").isNotNull()).select("reject_reason", *orders.ORDER_ROW_COLUMNS)
+        write_keyed_table(rejected, f"{root}/order_rejects")
+        good = parsed.where(F.col("reject_reason").isNull()).select(*orders.ORDER_ROW_COLUMNS)
+        table = orders.order_table(good)
+        upsert_partitioned(spark, table, f"{root}/orders", keys=["id"], partition_col="create_date")
+    finally:
+        parsed.unpersist()
     return _read_back(spark, f"{root}/orders", table.schema)
 
 
