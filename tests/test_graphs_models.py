@@ -134,10 +134,10 @@ def test_abuse_classifier_beats_the_majority_on_held_out_devices(spark, data_roo
     held_out = F.pmod(F.xxhash64("mid"), F.lit(10)) < 3
     scores = models.abuse_device_scores(features, reviews.where(~held_out))
     truth = alerts.latest_verdicts(reviews.where(held_out))
-    judged = truth.join(scores, "mid").select("is_abuse", "predicted_abuse").collect()
-    assert len(judged) >= 20
-    accuracy = sum(r.is_abuse == r.predicted_abuse for r in judged) / len(judged)
-    majority = max(sum(r.is_abuse for r in judged), sum(not r.is_abuse for r in judged)) / len(judged)
+    checked = truth.join(scores, "mid").select("is_abuse", "predicted_abuse").collect()
+    assert len(checked) >= 20
+    accuracy = sum(r.is_abuse == r.predicted_abuse for r in checked) / len(checked)
+    majority = max(sum(r.is_abuse for r in checked), sum(not r.is_abuse for r in checked)) / len(checked)
     assert accuracy >= majority
 
 
