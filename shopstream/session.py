@@ -9,6 +9,7 @@ a fresh temporary folder, which is what tests and single-machine runs want.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -37,6 +38,9 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Target about 128 MB per post-shuffle partition; scans split at 256 MB.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
@@ -48,6 +52,16 @@ def build_session(
     return builder.getOrCreate()
 
 
+def recommended_shuffle_partitions(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> int:
+    """Initial shuffle partitions for an input: one per ``partition_bytes``, at least two per core.
+
+    Adaptive execution then coalesces small partitions and splits skewed ones,
+    so this is an upper bound that keeps every shuffle partition within executor
+    memory at the largest expected input (e.g. 100 TB at 256 MB gives ~400k).
+    """
+    return max(2 * total_cores, math.ceil(input_bytes / partition_bytes))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for tables, checkpoints and staging files.
 
