@@ -246,3 +246,22 @@ def exclude_seen(logs: DataFrame, seen: DataFrame) -> DataFrame:
 def filter_day(df: DataFrame, date_col: str, date: str) -> DataFrame:
     """Rows of one calendar day; on a table partitioned by ``date_col`` this prunes partitions."""
     return df.where(F.col(date_col) == F.to_date(F.lit(date)))
+
+
+def startup_channel_daily(startups: DataFrame) -> DataFrame:
+    """Start-ups, distinct devices and distinct accounts per day, channel and app version."""
+    return startups.groupBy("log_date", "ch", "vs").agg(
+        F.count(F.lit(1)).alias("startups"),
+        F.count_distinct("mid").alias("devices"),
+        F.count_distinct("uid").alias("accounts"),
+    )
+
+
+def new_devices_by_channel(startups: DataFrame) -> DataFrame:
+    """New devices per day by the channel and app version of their first start-up (ties: smaller line_id)."""
+    first = startups.groupBy("mid").agg(
+        F.min_by(F.struct("ts", "ch", "vs"), F.struct("ts", "line_id")).alias("_f")
+    )
+    return first.groupBy(
+        utc_date_of_ms("_f.ts").alias("first_date"), F.col("_f.ch").alias("ch"), F.col("_f.vs").alias("vs")
+    ).agg(F.count(F.lit(1)).alias("new_devices"))

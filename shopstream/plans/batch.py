@@ -550,3 +550,13 @@ def search_response(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE
                     keyword: str | None = DEFAULT_KEYWORD, page: int = 1, size: int = 10) -> DataFrame:
     """One product search as a single response: total hits, age and gender shares, one page of lines."""
     return search.search_response(_sales(spark, data_dir), date, keyword, page, size)
+
+
+def startup_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start-ups, devices and accounts per day, channel and app version."""
+    return activity.startup_channel_daily(_startups(spark, data_dir))
+
+
+def new_devices_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New devices per day by the channel and version of their first start-up."""
+    return activity.new_devices_by_channel(_startups(spark, data_dir))

@@ -298,6 +298,20 @@ SELECT log_date, itemid, count(*) AS claims, count(DISTINCT uid) AS accounts, co
 FROM event_logs WHERE evid = 'coupon' AND itemid IS NOT NULL GROUP BY log_date, itemid
 """
 
+STARTUP_CHANNEL_DAILY_SQL = _with(APP_LOG_CTES) + """
+SELECT log_date, ch, vs, count(*) AS startups, count(DISTINCT mid) AS devices, count(DISTINCT uid) AS accounts
+FROM startup_logs GROUP BY log_date, ch, vs
+"""
+
+NEW_DEVICES_BY_CHANNEL_SQL = _with(APP_LOG_CTES) + """
+SELECT DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS first_date, ch, vs, count(*) AS new_devices
+FROM (
+    SELECT mid, ts, ch, vs FROM startup_logs
+    QUALIFY row_number() OVER (PARTITION BY mid ORDER BY ts, line_id) = 1
+)
+GROUP BY ALL
+"""
+
 # -- coupon abuse -------------------------------------------------------------
 
 ALERT_CTES = """
@@ -655,6 +669,8 @@ REFERENCE_SQL = {
     "item_click_top": ITEM_CLICK_TOP_SQL,
     "page_transition_counts": PAGE_TRANSITION_COUNTS_SQL,
     "coupon_claims_by_item": COUPON_CLAIMS_BY_ITEM_SQL,
+    "startup_channel_daily": STARTUP_CHANNEL_DAILY_SQL,
+    "new_devices_by_channel": NEW_DEVICES_BY_CHANNEL_SQL,
     "coupon_alert_windows": COUPON_ALERT_WINDOWS_SQL,
     "coupon_alert_build": COUPON_ALERT_BUILD_SQL,
     "alert_daily_summary": ALERT_DAILY_SUMMARY_SQL,
