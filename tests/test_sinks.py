@@ -67,3 +67,15 @@ def test_rejects_are_kept_as_a_table(spark, data_root, scratch):
     assert rejects.count() > 0
     assert {r.reason for r in rejects.select("reason").distinct().collect()} <= {"not_json", "no_mid"}
     assert rejects.where(F.col("body").isNull()).count() == 0
+
+
+def test_tombstones_delete_keys_from_the_live_view(spark, scratch):
+    from shopstream.sources import read_live, scan_table
+
+    path = f"{scratch}/t"
+    schema = "id string, v long, day date, _tombstone boolean"
+    upsert_partitioned(spark, spark.createDataFrame([("a", 1, D1, False), ("b", 1, D1, False)], schema),
+                       path, ["id"], "day")
+    upsert_partitioned(spark, spark.createDataFrame([("a", 2, D1, True)], schema), path, ["id"], "day")
+    assert sorted((r.id, r.v) for r in read_live(spark, path).collect()) == [("b", 1)]
+    assert sorted(r.id for r in scan_table(spark, path).collect()) == ["a", "b"]
