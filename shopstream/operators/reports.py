@@ -100,3 +100,15 @@ def hourly_series_map(dau: DataFrame, first_seen: DataFrame, orders: DataFrame)
     return hourly.groupBy("metric", "day").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("hour", "value")))).alias("series")
     )
+
+
+def hourly_metric_comparison(dau: DataFrame, first_seen: DataFrame, orders: DataFrame, metric: str,
+                             date: str = DEFAULT_DATE) -> DataFrame:
+    """The hourly comparison of one dashboard metric: ``dau``, ``new_mid`` or ``order_amount``."""
+    if metric == "dau":
+        return hourly_dau_comparison(dau, date)
+    if metric == "new_mid":
+        return hourly_new_device_comparison(first_seen, date)
+    if metric == "order_amount":
+        return hourly_gmv_comparison(orders, date)
+    raise ValueError(f"unknown metric {metric!r}; expected one of {sorted(TOTAL_NAMES)}")
