@@ -17,9 +17,13 @@ from shopstream.sources.tables import (
     spread_small_scan,
     table_path,
 )
+from shopstream.sources.versions import append_version, compact_versions, read_versions
 from shopstream.sources.topics import publish_topics, publish_topics_stream, read_topic, read_topic_stream
 
 __all__ = [
+    "append_version",
+    "compact_versions",
+    "read_versions",
     "archive_json_lines",
     "latest_per_key",
     "overwrite_partitions",

@@ -4,9 +4,11 @@ Every job reads a stream (a landing folder of Parquet files or a Kafka topic),
 keeps its progress and state in a checkpoint folder, and writes through
 ``foreachBatch`` sinks that are idempotent per micro-batch:
 
-* keyed tables are upserted (the stored table is merged with the batch, the
-  latest version per key wins), so re-running a batch after a failure changes
-  nothing;
+* large keyed tables (daily devices, orders, sale details) get each batch's
+  changed rows as a new version of the touched partitions, written under the
+  batch id, and are read as the latest version per key; smaller keyed tables
+  (user dimension, alerts) are upserted.  Either way, re-running a batch after
+  a failure changes nothing;
 * append-style outputs (topics, archives, quarantines) are written into a
   ``batch_id=<n>`` partition that a re-run of the same batch overwrites.
 
@@ -38,6 +40,7 @@ from shopstream.operators import alerts, applogs, cdc, orders, sales
 from shopstream.schemas import USER_INFO_FIELDS
 from shopstream.session import checkpoint_root
 from shopstream.sources.sinks import path_exists, read_live, upsert_partitioned
+from shopstream.sources.versions import append_version, read_versions
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 LOG_LATENESS = "3 days"
@@ -190,9 +193,11 @@ def start_dau(lines: DataFrame, table_path: str, checkpoint: str, lateness: str
     """Keep the daily-active-device table current: each device's first start-up per UTC day.
 
     The state holds, per (day, device), the earliest start-up seen so far and is
-    evicted once the watermark passes the day.  Each micro-batch emits the
-    changed (day, device) rows and upserts them; a stored row is replaced only
-    by an earlier start-up (ties: smaller line id).
+    evicted once the watermark passes the day.  Each micro-batch appends only the
+    changed (day, device) rows as a new version of the day partitions
+    (:mod:`shopstream.sources.versions`); readers see the earliest start-up per
+    key (ties: smaller line id).  The table is tied to this checkpoint: versions
+    are micro-batch ids.
     """
     startups = (
         applogs.classify_app_logs(lines)
@@ -207,14 +212,17 @@ def start_dau(lines: DataFrame, table_path: str, checkpoint: str, lateness: str
     ).select(*[F.col(f"_r.{c}").alias(c) for c in applogs.STARTUP_COLUMNS])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitioned(
-            batch.sparkSession, batch, table_path, keys=["log_date", "mid"], partition_col="log_date",
-            order=[-F.col("ts"), -F.col("line_id")],
-        )
+        append_version(batch, table_path, "log_date", batch_id)
 
     return _start(firsts, "dau", checkpoint, handle, trigger, output_mode="update")
 
 
+def read_dau(spark: SparkSession, table_path: str) -> DataFrame:
+    """The daily-active-device table kept by :func:`start_dau`: the earliest start-up per (day, device)."""
+    earliest_first = [-F.col("ts"), -F.col("line_id")]
+    return read_versions(spark, table_path, ["log_date", "mid"], earliest_first).select(*applogs.STARTUP_COLUMNS)
+
+
 # -- orders and users -----------------------------------------------------------
 
 
@@ -222,9 +230,10 @@ def start_order_table(order_records: DataFrame, table_path: str, rejects_path: s
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep the masked order table current from the order topic.
 
-    Per batch: latest row per id within the batch, masked, upserted by id into
-    create_date partitions; a stored row is replaced only by a larger
-    (seq, row_pos).  Rows without id or readable create_time go to ``rejects_path``.
+    Per batch: latest row per id within the batch, masked, appended as a new
+    version of its create_date partitions; readers see per id the row with the
+    largest (seq, row_pos).  Rows without id or readable create_time go to
+    ``rejects_path``.
     """
     routed = topic_rows(order_records, "order")
 
@@ -238,8 +247,7 @@ def start_order_table(order_records: DataFrame, table_path: str, rejects_path: s
                 mask_phone("consignee_tel").alias("consignee_tel"),
                 "total_amount", "create_time", "create_date", "create_hour", "seq", "row_pos",
             )
-            upsert_partitioned(spark, table, table_path, keys=["id"], partition_col="create_date",
-                               order=["seq", "row_pos"])
+            append_version(table, table_path, "create_date", batch_id)
             rejected = parsed.where(F.col("reject_reason").isNotNull()).drop("row_pos")
             _write_batch_partition(rejected, rejects_path, batch_id, [])
         finally:
@@ -249,8 +257,8 @@ def start_order_table(order_records: DataFrame, table_path: str, rejects_path: s
 
 
 def read_order_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored order table in its published columns."""
-    return spark.read.parquet(table_path).select(*orders.ORDER_TABLE_COLUMNS)
+    """The order table kept by :func:`start_order_table`: per id the row with the largest (seq, row_pos)."""
+    return read_versions(spark, table_path, ["id"], ["seq", "row_pos"]).select(*orders.ORDER_TABLE_COLUMNS)
 
 
 def start_user_dimension(user_records: DataFrame, table_path: str, checkpoint: str, buckets: int = 16,
@@ -326,15 +334,15 @@ def start_sale_details(order_records: DataFrame, line_records: DataFrame, user_t
         spark = batch.sparkSession
         users = read_user_dimension(spark, user_table)
         enriched = sales.enrich_with_users(batch, users, as_of, carry=["l_seq", "l_pos", "o_seq", "o_pos"])
-        upsert_partitioned(spark, enriched, table_path, keys=["order_detail_id"], partition_col="dt",
-                           order=["l_seq", "l_pos", "o_seq", "o_pos"])
+        append_version(enriched, table_path, "dt", batch_id)
 
     return _start(pairs, "sale_details", checkpoint, handle, trigger)
 
 
 def read_sale_details(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored sale-detail table in its published columns."""
-    return spark.read.parquet(table_path).select(*sales.SALE_COLUMNS)
+    """The sale-detail table kept by :func:`start_sale_details`, one row per order line."""
+    latest = read_versions(spark, table_path, ["order_detail_id"], ["l_seq", "l_pos", "o_seq", "o_pos"])
+    return latest.select(*sales.SALE_COLUMNS)
 
 
 # -- coupon alerts ----------------------------------------------------------------

@@ -79,3 +79,25 @@ def test_tombstones_delete_keys_from_the_live_view(spark, scratch):
     upsert_partitioned(spark, spark.createDataFrame([("a", 2, D1, True)], schema), path, ["id"], "day")
     assert sorted((r.id, r.v) for r in read_live(spark, path).collect()) == [("b", 1)]
     assert sorted(r.id for r in scan_table(spark, path).collect()) == ["a", "b"]
+
+
+def test_versioned_table_reads_latest_and_compacts(spark, scratch):
+    from shopstream.sources import append_version, compact_versions, read_versions
+
+    path = f"{scratch}/v"
+    schema = "id string, seq long, day date"
+    append_version(spark.createDataFrame([("a", 1, D1), ("b", 1, D2)], schema), path, "day", 0)
+    append_version(spark.createDataFrame([("a", 3, D1)], schema), path, "day", 1)
+    append_version(spark.createDataFrame([("a", 2, D1), ("c", 1, D1)], schema), path, "day", 2)
+    append_version(spark.createDataFrame([("a", 2, D1), ("c", 1, D1)], schema), path, "day", 2)
+    want = [("a", 3, D1), ("b", 1, D2), ("c", 1, D1)]
+
+    def view():
+        return sorted((r.id, r.seq, r.day) for r in read_versions(spark, path, ["id"], ["seq"]).collect())
+
+    assert view() == want
+    compact_versions(spark, path, ["id"], ["seq"], "day", version=2)
+    assert view() == want
+    assert sorted(n for n in os.listdir(f"{path}/day=2026-03-01") if n.startswith("v=")) == ["v=2"]
+    append_version(spark.createDataFrame([("b", 5, D2)], schema), path, "day", 3)
+    assert view() == [("a", 3, D1), ("b", 5, D2), ("c", 1, D1)]

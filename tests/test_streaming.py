@@ -36,7 +36,7 @@ def test_dau_stream_keeps_the_earliest_start_across_restarts(spark, scratch):
               (5, T + 86_400_000, '{"mid":"a","type":"startup"}')]
     land(spark, landing, "f2", second)
     jobs.start_dau(stream_of(spark, landing), table, ckpt, trigger=ONCE).awaitTermination()
-    got = sorted((r.log_date, r.mid, r.line_id) for r in spark.read.parquet(table).collect())
+    got = sorted((r.log_date, r.mid, r.line_id) for r in jobs.read_dau(spark, table).collect())
     assert got == [(dt.date(2020, 8, 18), "a", 4), (dt.date(2020, 8, 18), "b", 3), (dt.date(2020, 8, 19), "a", 5)]
     batch_rows = activity.first_per_device_day(
         applogs.startup_logs(spark.createDataFrame(first + second, RAW_TABLES["app_log_lines"])))
