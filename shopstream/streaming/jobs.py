@@ -265,15 +265,14 @@ def start_user_dimension(user_records: DataFrame, table_path: str, checkpoint: s
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep the user dimension current: per id the row with the largest (seq, row_pos) seen so far.
 
-    The table is partitioned by a hash bucket of the id, so a batch rewrites
-    only the buckets of the users it changes.
+    Each batch appends its user changes as a new version of the hash buckets of
+    their ids; readers take the latest (seq, row_pos) per id.
     """
     routed = topic_rows(user_records, "user")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changes = sales.user_changes(batch).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-        upsert_partitioned(batch.sparkSession, changes, table_path, keys=["id"], partition_col="bucket",
-                           order=["seq", "row_pos"])
+        append_version(changes, table_path, "bucket", batch_id)
 
     return _start(routed, "user_dimension", checkpoint, handle, trigger)
 
@@ -283,7 +282,7 @@ def read_user_dimension(spark: SparkSession, table_path: str) -> DataFrame:
     schema = "id string, login_name string, user_level string, birthday string, gender string, seq long"
     if not path_exists(spark, table_path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table_path).select(*USER_INFO_FIELDS, "seq")
+    return read_versions(spark, table_path, ["id"], ["seq", "row_pos"]).select(*USER_INFO_FIELDS, "seq")
 
 
 # -- sale details ---------------------------------------------------------------
@@ -428,7 +427,7 @@ def start_live_gmv_by_minute(order_records: DataFrame, out_path: str, checkpoint
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("day", F.to_date(F.col("window_start")))
-        upsert_partitioned(batch.sparkSession, rows, out_path, keys=["window_start"], partition_col="day")
+        append_version(rows, out_path, "day", batch_id)
 
     return _start(per_minute, "live_gmv_by_minute", checkpoint, handle, trigger, output_mode="update")
 
@@ -450,11 +449,11 @@ def start_live_action_rate(lines: DataFrame, out_path: str, checkpoint: str, lat
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("day", F.to_date(F.col("window_start")))
-        upsert_partitioned(batch.sparkSession, rows, out_path, keys=["window_start", "evid"], partition_col="day")
+        append_version(rows, out_path, "day", batch_id)
 
     return _start(per_minute, "live_action_rate", checkpoint, handle, trigger, output_mode="update")
 
 
-def read_live_counters(spark: SparkSession, out_path: str, columns: list[str]) -> DataFrame:
-    """A live counter table in its published columns."""
-    return spark.read.parquet(out_path).select(*columns)
+def read_live_counters(spark: SparkSession, out_path: str, columns: list[str], keys: list[str]) -> DataFrame:
+    """A live counter table in its published columns: the latest value written for each window key."""
+    return read_versions(spark, out_path, keys, []).select(*columns)
