@@ -4,11 +4,11 @@ Every job reads a stream (a landing folder of Parquet files or a Kafka topic),
 keeps its progress and state in a checkpoint folder, and writes through
 ``foreachBatch`` sinks that are idempotent per micro-batch:
 
-* large keyed tables (daily devices, orders, sale details) get each batch's
-  changed rows as a new version of the touched partitions, written under the
-  batch id, and are read as the latest version per key; smaller keyed tables
-  (user dimension, alerts) are upserted.  Either way, re-running a batch after
-  a failure changes nothing;
+* keyed tables (daily devices, orders, sale details, the user dimension, live
+  counters) get each batch's changed rows as a new version of the touched
+  partitions, written under the batch id, and are read as the latest version
+  per key; the alert tables, whose rows depend on other stored windows, are
+  upserted.  Either way, re-running a batch after a failure changes nothing;
 * append-style outputs (topics, archives, quarantines) are written into a
   ``batch_id=<n>`` partition that a re-run of the same batch overwrites.
 
