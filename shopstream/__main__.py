@@ -4,6 +4,7 @@
     python -m shopstream dau_daily_series /data/shop --show 20
     python -m shopstream sale_detail_build /data/shop --warehouse /warehouse/shop
     python -m shopstream gmv_daily_series /data/shop --out /reports/gmv_daily
+    python -m shopstream compact dau /warehouse/shop/dau --version 1200
 """
 
 from __future__ import annotations
@@ -23,7 +24,27 @@ def _jobs() -> dict:
     }
 
 
+def _compact(argv: list[str]) -> None:
+    from shopstream.plans.maintenance import STREAM_TABLES, compact_stream_table
+
+    parser = argparse.ArgumentParser(prog="shopstream compact", description="Fold a stream table's versions.")
+    parser.add_argument("kind", choices=sorted(STREAM_TABLES))
+    parser.add_argument("path", help="folder of the versioned table")
+    parser.add_argument("--version", type=int, required=True, help="the stream's last committed batch id")
+    parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    args = parser.parse_args(argv)
+    spark = build_session(f"shopstream-compact-{args.kind}", master=args.master)
+    compact_stream_table(spark, args.kind, args.path, args.version)
+    spark.stop()
+
+
 def main(argv: list[str] | None = None) -> None:
+    import sys
+
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "compact":
+        _compact(argv[1:])
+        return
     jobs = _jobs()
     parser = argparse.ArgumentParser(prog="shopstream", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job or report name, or 'list'")

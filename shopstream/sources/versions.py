@@ -45,8 +45,9 @@ def compact_versions(spark: SparkSession, path: str, keys: list[str], order: lis
                      partition_col: str, version: int) -> None:
     """Fold every partition's versions into the single version ``version``.
 
-    ``version`` must be at least the largest version written so far (e.g. the
-    last micro-batch id), so that later batches still win.  The folded rows are
+    ``version`` must be the largest version written so far (the stream's last
+    committed batch id): it keeps every folded row ahead of older versions and
+    behind every later batch.  The folded rows are
     staged first, then each partition folder is replaced by them.
     """
     current = read_versions(spark, path, keys, order)

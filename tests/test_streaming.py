@@ -80,3 +80,19 @@ def test_ingest_stream_drops_replayed_lines(spark, scratch):
     assert [r.line_id for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [2]
     archived = spark.read.text(f"{scratch}/out/archive").collect()
     assert len(archived) == 2
+
+
+def test_compacting_a_stream_table_keeps_its_rows(spark, scratch):
+    from shopstream.plans.maintenance import compact_stream_table
+
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/dau", f"{scratch}/ckpt"
+    land(spark, landing, "f1", [(1, T + 9000, '{"mid":"a","type":"startup"}'), (2, T, '{"mid":"b","type":"startup"}')])
+    jobs.start_dau(stream_of(spark, landing), table, ckpt, trigger=ONCE).awaitTermination()
+    land(spark, landing, "f2", [(3, T + 1000, '{"mid":"a","type":"startup"}')])
+    jobs.start_dau(stream_of(spark, landing), table, ckpt, trigger=ONCE).awaitTermination()
+    before = sorted(map(tuple, jobs.read_dau(spark, table).collect()))
+    compact_stream_table(spark, "dau", table, version=1)
+    assert sorted(map(tuple, jobs.read_dau(spark, table).collect())) == before
+    land(spark, landing, "f3", [(4, T + 500, '{"mid":"a","type":"startup"}')])
+    jobs.start_dau(stream_of(spark, landing), table, ckpt, trigger=ONCE).awaitTermination()
+    assert {r.mid: r.line_id for r in jobs.read_dau(spark, table).collect()} == {"a": 4, "b": 2}
