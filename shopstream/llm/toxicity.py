@@ -21,6 +21,7 @@ SAMPLE_POSITIVE = 2000
 SAMPLE_UNLABELLED = 6000
 MAX_WORDS = 1000
 MIN_TEXTS = 5
+STEM_BYTES = 6
 EPOCHS = 600
 DECAY = 1e-4
 
@@ -29,14 +30,16 @@ TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 el
 
 
 def word_set(text: bytes | None) -> set[bytes]:
-    return set((text or b"").translate(TO_WORDS).split())
+    """A text's words, and the beginnings of the longer ones, which words of one stem share."""
+    words = set((text or b"").translate(TO_WORDS).split())
+    return words | {w[:STEM_BYTES] + b"~" for w in words if len(w) > STEM_BYTES}
 
 
 class UnlabelledModel:
     """A linear classifier over the presence of selected words."""
 
     def __init__(self, words: list[str]):
-        self.number = {w.encode(): i for i, w in enumerate(words)}
+        self.number = {w.encode("latin-1"): i for i, w in enumerate(words)}
         self.weights, self.bias = np.zeros(len(words)), 0.0
 
     def present(self, text: bytes | None) -> list[int]:
@@ -93,7 +96,7 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float,
     rest = docs.select("doc_id").distinct().orderBy(*by_hash).limit(unlabelled)
     drawn = known.withColumn("toxic", F.lit(True)).union(rest.withColumn("toxic", F.lit(False)))
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    words_of = lambda texts: (([w.decode("utf-8", "replace") for w in word_set(t)],) for t in texts)
+    words_of = lambda texts: (([w.decode("latin-1") for w in word_set(t)],) for t in texts)
     sample = stored(add_per_text(texts, {"words": "array<string>"}, words_of, as_bytes=True).select(
         "doc_id", "toxic", "words").orderBy(F.xxhash64("doc_id", "words"), "toxic").limit(positives + unlabelled),
         "toxicity-sample")
@@ -104,11 +107,11 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float,
         in_toxic.alias("n"), lift.alias("lift")).where(F.col("n") >= MIN_TEXTS).orderBy(
         F.desc(F.log("lift") * F.sqrt("n")), "word").limit(MAX_WORDS)
     model = UnlabelledModel([r.word for r in chosen.collect()])
-    known_words = F.array(*[F.lit(w.decode()) for w in model.number]) if model.number else F.array().cast("array<string>")
+    known_words = F.array(*[F.lit(w.decode("latin-1")) for w in model.number]) if model.number else F.array().cast("array<string>")
     rows = sample.select("toxic", F.array_intersect("words", known_words).alias("words")).collect()
     x = np.zeros((len(rows), len(model.number)))
     for i, row in enumerate(rows):
-        x[i, [model.number[w.encode()] for w in row.words]] = 1
+        x[i, [model.number[w.encode("latin-1")] for w in row.words]] = 1
     toxic = np.array([r.toxic for r in rows], bool)
     return model.fit(x[toxic], x[~toxic], prior)
 
