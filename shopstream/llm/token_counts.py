@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from shopstream.llm.frames import add_per_text, by_size
 
 BATCH_BYTES = 1 << 20
-MAX_KNOWN = 1_000_000
+MAX_KNOWN = 400_000
 MAX_WORD_BYTES = 100
 
 

@@ -15,18 +15,19 @@ from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopstream.llm.frames import add_per_text, by_size, values
+from shopstream.llm.frames import add_per_text, by_size
 
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
 LEAF_BYTES = 8192
 WINDOW_BYTES = 64
 AGREEING_TOKENS = 4
-MAX_KNOWN = 300_000
+MAX_KNOWN = 150_000
 MAX_PIECE = 100
 
 #: White space and then other characters.  No token crosses the place where white space begins.  ASCII 28 to 31
@@ -50,21 +51,23 @@ class TreeEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.leaf_bytes, self.window_bytes = leaf_bytes, window_bytes
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids of pieces as packed 32-bit numbers
         alphabet, added = byte_alphabet(), self.tokenizer.get_added_tokens_decoder()
         self.bytes_of = {i: bytes(alphabet[c] for c in token)
                          for token, i in self.tokenizer.get_vocab().items() if i not in added}
         self.bytes_of |= {i: token.content.encode() for i, token in added.items()}
 
-    def encode_leaves(self, leaves: list[str]) -> list[list[int]]:
+    def encode_leaves(self, leaves: list[str]) -> list[np.ndarray]:
         """Token ids of short texts; pieces not met before go to the tokenizer in one batch."""
-        pieces = [PIECE.findall(leaf) for leaf in leaves]
-        new = [p for p in set(chain.from_iterable(pieces)) if p not in self.known]
+        split = [PIECE.findall(leaf) for leaf in leaves]
+        pieces = set(chain.from_iterable(split))
+        new = [p for p in pieces if p not in self.known]
         if len(self.known) + len(new) > MAX_KNOWN:
             self.known.clear()
-            new = list(set(chain.from_iterable(pieces)))
-        self.known.update((p, e.ids) for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
-        ids = [list(chain.from_iterable(map(self.known.__getitem__, p))) for p in pieces]
+            new = list(pieces)
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((p, np.array(e.ids, np.int32).tobytes()) for p, e in zip(new, encoded))
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, s)), np.int32) for s in split]
         for piece in new:
             if len(piece) > MAX_PIECE:
                 del self.known[piece]
@@ -79,26 +82,26 @@ class TreeEncoder:
                 ends[k] += 1
         return ends
 
-    def join(self, text: bytes, middle: int, left: list[int], right: list[int]) -> list[int]:
+    def join(self, text: bytes, middle: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The tokens of two neighbouring parts that meet at ``middle``."""
         inside = lambda at: at < len(text) and text[at] & 0xC0 == 0x80
         window, i, start, j, end = self.window_bytes, len(left), middle, 0, middle
         while True:
             while i and (middle - start < window or inside(start)):
                 i -= 1
-                start -= len(self.bytes_of[left[i]])
+                start -= len(self.bytes_of[int(left[i])])
             while j < len(right) and (end - middle < window or inside(end)):
-                end += len(self.bytes_of[right[j]])
+                end += len(self.bytes_of[int(right[j])])
                 j += 1
             fresh = self.encode_leaves([text[start:end].decode()])[0]
             k = AGREEING_TOKENS
-            left_agrees = not i or len(left) - i >= k and fresh[:k] == left[i:i + k]
-            right_agrees = j == len(right) or j >= k and fresh[-k:] == right[j - k:j]
+            left_agrees = not i or len(left) - i >= k and np.array_equal(fresh[:k], left[i:i + k])
+            right_agrees = j == len(right) or j >= k and np.array_equal(fresh[-k:], right[j - k:j])
             if left_agrees and right_agrees:
-                return left[:i] + fresh + right[j:]
+                return np.concatenate([left[:i], fresh, right[j:]])
             window *= 4
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of whole texts; the leaves of all of them are encoded together."""
         data = [t.encode() for t in texts]
         ends = [self.cuts(d) for d in data]
@@ -145,6 +148,7 @@ def decode_ids(ids: str | Column, tokenizer_path: str) -> Column:
 
     def decode(column: pa.Array) -> pa.Array:
         text_of = encoder(tokenizer_path).decode
-        return pa.array([text_of(x or ()) for x in values(column)], pa.string())
+        ids, ends = column.fill_null([]).flatten().to_numpy(zero_copy_only=False), np.cumsum(column.value_lengths().fill_null(0))
+        return pa.array([text_of(ids[a:b].tolist()) for a, b in zip(np.append(0, ends), ends)], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)

@@ -116,7 +116,7 @@ AWKWARD = st.lists(st.sampled_from([*"ab ' s\n\t1!é", "😀", "\xa0", "\x1c", "
 def test_tree_encoding_equals_library(text):
     small = tree_encoder()
     want = small.tokenizer.encode(text, add_special_tokens=False).ids
-    assert small.encode([text, text + text])[0] == want
+    assert small.encode([text, text + text])[0].tolist() == want
     assert small.decode(want) == text == small.tokenizer.decode(want, skip_special_tokens=False)
 
 
