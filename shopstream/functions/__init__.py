@@ -14,6 +14,7 @@ from shopstream.functions.jsonbody import (
     is_json_object,
     parse_object,
     parsed_is_object,
+    parsed_object,
     stamp_json,
 )
 from shopstream.functions.texts import TOKEN_PATTERN, alert_id, has_all_tokens, mask_phone, search_tokens
@@ -50,6 +51,7 @@ __all__ = [
     "parse_object",
     "parse_utc_datetime",
     "parsed_is_object",
+    "parsed_object",
     "percent",
     "round_half_up_1",
     "search_tokens",

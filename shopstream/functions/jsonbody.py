@@ -12,7 +12,7 @@ def _col(c: Column | str) -> Column:
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is a complete JSON object (not truncated, not another JSON value)."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    return parsed_is_object(parse_object(text, "type string"))
 
 
 def stamp_json(body: Column | str, ts_ms: Column | str) -> Column:
@@ -45,19 +45,23 @@ def after_image_map(after_columns: Column | str) -> Column:
     return F.map_from_entries(last_of_name)
 
 
-CORRUPT = "_corrupt_record"
-
-
 def parse_object(text: Column | str, schema: str) -> Column:
-    """Parse JSON text into a struct of the DDL ``schema`` plus ``_corrupt_record``.
+    """Parse text as a list of JSON objects with the DDL ``schema``; valid text gives a list of one.
 
-    One pass gives both the fields and the validity test: ``_corrupt_record``
-    holds the text when it is not a complete JSON object (truncated text, other
-    text, arrays, scalars); empty or null text gives a null struct.
+    The text is read between brackets, so anything that follows the object makes
+    it unreadable: truncated text, trailing characters and single quotes give
+    null, and several objects more than one element.  See
+    :func:`parsed_is_object` and :func:`parsed_object`.
     """
-    return F.from_json(_col(text), f"{schema}, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT})
+    listed = F.concat(F.lit("["), _col(text), F.lit("]"))
+    return F.from_json(listed, f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
 
 
 def parsed_is_object(parsed: Column) -> Column:
-    """True when a struct from :func:`parse_object` came from a complete JSON object."""
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+    """True when the text given to :func:`parse_object` was one complete JSON object."""
+    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+
+
+def parsed_object(parsed: Column) -> Column:
+    """The fields of the first object found by :func:`parse_object`; null if there is none."""
+    return F.get(parsed, F.lit(0))

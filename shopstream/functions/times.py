@@ -13,7 +13,7 @@ MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
 # create_time layout of the shop database: yyyy-MM-dd HH:mm:ss
-_DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 
 
 def _col(c: Column | str) -> Column:

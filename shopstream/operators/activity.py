@@ -238,16 +238,6 @@ def device_sessions(logs: DataFrame, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
     ).select("mid", "session_start", "session_end", "logs", "startups", "events", "accounts")
 
 
-def exclude_seen(logs: DataFrame, seen: DataFrame) -> DataFrame:
-    """Drop start-ups of devices already recorded for the row's own day (anti join on (log_date, mid))."""
-    return logs.join(seen.select("log_date", "mid").distinct(), ["log_date", "mid"], "left_anti")
-
-
-def filter_day(df: DataFrame, date_col: str, date: str) -> DataFrame:
-    """Rows of one calendar day; on a table partitioned by ``date_col`` this prunes partitions."""
-    return df.where(F.col(date_col) == F.to_date(F.lit(date)))
-
-
 def startup_channel_daily(startups: DataFrame) -> DataFrame:
     """Start-ups, distinct devices and distinct accounts per day, channel and app version."""
     return startups.groupBy("log_date", "ch", "vs").agg(

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions import parse_object, parsed_is_object, stamp_json, utc_date_of_ms, utc_hour_of_ms
+from shopstream.functions import parse_object, parsed_is_object, parsed_object, stamp_json, utc_date_of_ms, utc_hour_of_ms
 from shopstream.schemas import EVENT_FIELDS, LOG_BODY, LOG_BODY_DDL, STARTUP_FIELDS
 
 STARTUP_COLUMNS = ["line_id", *STARTUP_FIELDS, "ts", "log_date", "log_hour"]
@@ -49,7 +49,7 @@ def classify_app_logs(lines: DataFrame) -> DataFrame:
     """
     body = parse_object("body", LOG_BODY_DDL)
     parsed = lines.select("line_id", "received_ms", "body", body.alias("_f")).select(
-        "line_id", "received_ms", "body", parsed_is_object(F.col("_f")).alias("_is_object"), "_f"
+        "line_id", "received_ms", "body", parsed_is_object(F.col("_f")).alias("_is_object"), parsed_object(F.col("_f")).alias("_f")
     )
     reason = _reject_reason(F.col("_is_object"), F.col("_f.mid"))
     kind = (
@@ -76,18 +76,15 @@ def distinct_logs(lines: DataFrame) -> DataFrame:
     Repeated deliveries are collapsed by one aggregate on ``line_id`` whose input
     is the parsed row.  Filters on ``kind`` therefore sit above the aggregate:
     Spark cannot push them below it, so no body is parsed twice, and the parse
-    runs wherever the rows are when the aggregate's shuffle starts.  The raw
-    body is carried only for rejected lines, which are few.
+    runs wherever the rows are when the aggregate's shuffle starts.  Copies are
+    equal, so columns are kept one by one and those a caller does not use drop
+    out of the shuffle.  The raw body is carried only for rejected lines, which
+    are few.
     """
     classified = classify_app_logs(lines).withColumn(
         "body", F.when(F.col("kind") == F.lit("reject"), F.col("body"))
     )
-    payload = [c for c in classified.columns if c != "line_id"]
-    return (
-        classified.groupBy("line_id")
-        .agg(F.any_value(F.struct(*payload)).alias("_r"))
-        .select("line_id", *[F.col(f"_r.{c}").alias(c) for c in payload])
-    )
+    return classified.dropDuplicates(["line_id"])
 
 
 def startup_logs(lines: DataFrame) -> DataFrame:
@@ -119,7 +116,7 @@ def ingest_rows(lines: DataFrame) -> DataFrame:
     number); other lines keep ``body`` for the quarantine.
     """
     head = parse_object("body", "type string")
-    is_start = head["type"] == F.lit("startup")
+    is_start = parsed_object(head)["type"] == F.lit("startup")
     is_object = parsed_is_object(head)
     rows = lines.select(
         "line_id",

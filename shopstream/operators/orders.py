@@ -145,19 +145,18 @@ def repeat_buyer_daily(orders: DataFrame) -> DataFrame:
     """Buyers per day and how many had already ordered on an earlier day.
 
     Works on distinct (buyer, day) pairs, so a heavy buyer contributes one row
-    per day rather than one per order.
+    per day rather than one per order.  A day whose orders all lack a buyer
+    has zero buyers.
     """
     from pyspark.sql import Window
 
-    buyer_days = (
-        orders.where(F.col("user_id").isNotNull()).select("user_id", "create_date").distinct()
-    )
+    buyer_days = orders.select("user_id", "create_date").distinct()
     first = F.min("create_date").over(Window.partitionBy("user_id"))
-    flagged = buyer_days.withColumn("is_repeat", F.col("create_date") > first)
+    flagged = buyer_days.withColumn("is_repeat", F.col("user_id").isNotNull() & (F.col("create_date") > first))
     return flagged.groupBy("create_date").agg(
-        F.count(F.lit(1)).alias("buyers"),
+        F.count("user_id").alias("buyers"),
         F.count_if("is_repeat").alias("repeat_buyers"),
-        F.count_if(~F.col("is_repeat")).alias("new_buyers"),
+        F.count_if(F.col("user_id").isNotNull() & ~F.col("is_repeat")).alias("new_buyers"),
     )
 
 

@@ -32,25 +32,29 @@ def approx_order_amount_quantiles(orders: DataFrame, accuracy: int = QUANTILE_AC
     )
 
 
-def approx_top_items(events: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Each day's products with at least ``min_share`` of the day's item clicks, with their clicks.
+def approx_top_items(events: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Each day's products with about ``min_share`` of the day's item clicks or more, with their estimated clicks.
 
-    Counts come from a hash aggregation with a map-side partial step: memory is
-    bounded per task (it spills) and the counts are exact, so they are within
-    any error bound of a sketch.
+    A frequent-items sketch of at most ``tracked`` products per day counts the
+    clicks; its error is far below half of ``min_share`` of the day's clicks.
     """
     clicks = events.where((F.col("evid") == "clickItem") & F.col("itemid").isNotNull())
-    per_item = clicks.groupBy("log_date", "itemid").agg(F.count(F.lit(1)).alias("est_clicks"))
-    per_day = per_item.groupBy("log_date").agg(F.sum("est_clicks").alias("_day_clicks"))
+    top = F.expr(f"approx_top_k(itemid, {int(1 / min_share) + 1}, {tracked})")
+    per_day = clicks.groupBy("log_date").agg(F.count(F.lit(1)).alias("_clicks"), top.alias("_top"))
     return (
-        per_item.join(per_day, "log_date")
-        .where(F.col("est_clicks") >= F.col("_day_clicks") * F.lit(min_share))
-        .select("log_date", "itemid", "est_clicks")
+        per_day.select("log_date", "_clicks", F.explode("_top").alias("_t"))
+        .where(F.col("_t.count") >= F.col("_clicks") * F.lit(min_share))
+        .select("log_date", F.col("_t.item").alias("itemid"), F.col("_t.count").alias("est_clicks"))
     )
 
 
-def approx_distinct_buyers_per_sku(lines_with_orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buyers of every product over the whole period."""
+def approx_distinct_buyers_per_sku(lines_with_orders: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct buyers of every product over the whole period.
+
+    The sketch keeps single hashes while they are few, so small products are
+    practically exact; large ones have a standard error below 1%.
+    """
+    sketch = F.hll_sketch_agg("user_id", log2_buckets)
     return lines_with_orders.groupBy("sku_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("buyers_estimate")
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("buyers_estimate")
     )

@@ -140,13 +140,3 @@ def archive_json_lines(df: DataFrame, path: str, date_col: str, text_col: str) -
         .partitionBy(date_col)
         .text(path)
     )
-
-
-def preview(df: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` rows of a batch, for inspection (a console sink shows the same for a stream)."""
-    return df.limit(n)
-
-
-def to_json_rows(df: DataFrame) -> DataFrame:
-    """Each row serialised as one JSON object text in ``value``, nested fields included."""
-    return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))

@@ -30,7 +30,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.functions import (
     alert_id,
     mask_phone,
+    is_json_object,
     ms_to_timestamp,
+    parse_object,
+    parsed_is_object,
+    parsed_object,
     stamp_json,
     timestamp_to_ms,
     to_amount,
@@ -84,23 +88,19 @@ def topic_rows(records: DataFrame, topic: str) -> DataFrame:
 # -- log ingestion ------------------------------------------------------------
 
 
-def start_log_ingest(lines: DataFrame, out_root: str, checkpoint: str, lateness: str = LOG_LATENESS,
+def start_log_ingest(lines: DataFrame, out_root: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Stamp, route and archive arriving log lines; quarantine bodies that are not JSON objects.
 
     Outputs under ``out_root``: ``topics`` (topic, line_id, ts, log_date, value),
-    ``archive`` (stamped JSON lines by log_date) and ``quarantine``.  A line
-    delivered again within ``lateness`` of event time is dropped by the
-    de-duplication state.
+    ``archive`` (stamped JSON lines by log_date) and ``quarantine``.  No line is
+    too late.  A line delivered again is dropped within its batch; across
+    batches the reader of the topics keeps one row per ``line_id``.
     """
-    unique = (
-        lines.withColumn("_event_time", ms_to_timestamp("received_ms"))
-        .withWatermark("_event_time", lateness)
-        .dropDuplicatesWithinWatermark(["line_id"])
-    )
-    is_object = F.json_object_keys("body").isNotNull()
-    is_start = F.from_json(F.col("body"), "type string")["type"] == F.lit("startup")
-    rows = unique.select(
+    head = parse_object("body", "type string")
+    is_object = parsed_is_object(head)
+    is_start = parsed_object(head)["type"] == F.lit("startup")
+    rows = lines.select(
         "line_id", "received_ms", "body",
         is_object.alias("_is_object"),
         F.when(F.coalesce(is_start, F.lit(False)), F.lit(applogs.START_TOPIC))
@@ -110,7 +110,7 @@ def start_log_ingest(lines: DataFrame, out_root: str, checkpoint: str, lateness:
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.dropDuplicates(["line_id"]).persist()
         try:
             routed = batch.where("_is_object").select(
                 "topic", "line_id", "ts", "log_date",
@@ -131,22 +131,25 @@ def start_log_ingest(lines: DataFrame, out_root: str, checkpoint: str, lateness:
 
 def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
     """The routed rows written by :func:`start_log_ingest` (one row per line)."""
-    topics = spark.read.parquet(f"{out_root}/topics")
+    topics = spark.read.parquet(f"{out_root}/topics").dropDuplicates(["line_id"])
     return topics.select("line_id", "topic", "ts", F.col("log_date").cast("date"), F.col("value").alias("stamped"))
 
 
 # -- change-feed split ---------------------------------------------------------
 
 
-def start_cdc_split(entries: DataFrame, out_root: str, checkpoint: str, lateness: str = CDC_LATENESS,
+def start_cdc_split(entries: DataFrame, out_root: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Route arriving change entries into the order, order-line and user topics under ``out_root/topics``."""
+    """Route arriving change entries into the order, order-line and user topics under ``out_root/topics``.
+
+    No entry is too late.  One delivered again is dropped within its batch;
+    across batches :func:`read_topic_rows` keeps one row per (seq, row_pos), and
+    the tables built from the topics keep the latest row per key anyway.
+    """
     routed_entries = (
         cdc.cdc_row_changes(entries)
         .select("seq", "arrival_time", cdc.route_topic().alias("topic"), "rows")
         .where(F.col("topic").isNotNull())
-        .withWatermark("arrival_time", lateness)
-        .dropDuplicatesWithinWatermark(["seq"])
     )
     rows = routed_entries.select("seq", "arrival_time", "topic", F.posexplode("rows").alias("pos", "row")).select(
         "topic", "seq", (F.col("pos") + 1).cast("int").alias("row_pos"), "arrival_time",
@@ -154,14 +157,14 @@ def start_cdc_split(entries: DataFrame, out_root: str, checkpoint: str, lateness
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(batch, f"{out_root}/topics", batch_id, ["topic"])
+        _write_batch_partition(batch.dropDuplicates(["seq", "row_pos"]), f"{out_root}/topics", batch_id, ["topic"])
 
     return _start(rows, "cdc_split", checkpoint, handle, trigger)
 
 
 def read_topic_rows(spark: SparkSession, topics_root: str) -> DataFrame:
     """All routed rows written by :func:`start_cdc_split`, with the ``after`` map."""
-    stored = spark.read.parquet(topics_root)
+    stored = spark.read.parquet(topics_root).dropDuplicates(["seq", "row_pos"])
     return stored.select(
         "seq", "row_pos", "topic", "arrival_time", F.from_json("value", "map<string,string>").alias("after")
     )
@@ -174,7 +177,7 @@ def start_log_quarantine(lines: DataFrame, out_path: str, checkpoint: str, trigg
     """Keep arriving lines that cannot be parsed or name no device, with the reason."""
     mid = F.from_json(F.col("body"), "mid string")["mid"]
     reason = (
-        F.when(F.json_object_keys("body").isNull(), F.lit("not_json"))
+        F.when(~is_json_object("body"), F.lit("not_json"))
         .when(mid.isNull() | (mid == F.lit("")), F.lit("no_mid"))
     )
     rejected = lines.select("line_id", reason.alias("reason"), "received_ms", "body").where(F.col("reason").isNotNull())
@@ -241,8 +244,8 @@ def start_order_table(order_records: DataFrame, table_path: str, rejects_path: s
         spark = batch.sparkSession
         parsed = orders.order_rows_with_rejects(batch).persist()
         try:
-            good = parsed.where(F.col("reject_reason").isNull())
-            table = good.select(
+            # A rejected row still replaces older rows of its id: it is stored without a date, which readers leave out.
+            table = parsed.where(F.col("id").isNotNull()).select(
                 "id", "user_id", "province_id", "order_status", "payment_way",
                 mask_phone("consignee_tel").alias("consignee_tel"),
                 "total_amount", "create_time", "create_date", "create_hour", "seq", "row_pos",
@@ -258,7 +261,8 @@ def start_order_table(order_records: DataFrame, table_path: str, rejects_path: s
 
 def read_order_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The order table kept by :func:`start_order_table`: per id the row with the largest (seq, row_pos)."""
-    return read_versions(spark, table_path, ["id"], ["seq", "row_pos"]).select(*orders.ORDER_TABLE_COLUMNS)
+    return read_versions(spark, table_path, ["id"], ["seq", "row_pos"]).where(
+        F.col("create_date").isNotNull()).select(*orders.ORDER_TABLE_COLUMNS)
 
 
 def start_user_dimension(user_records: DataFrame, table_path: str, checkpoint: str, buckets: int = 16,
@@ -380,7 +384,8 @@ def start_coupon_alerts(events: DataFrame, windows_path: str, alerts_path: str,
             # Only alerting windows and retractions of windows stored as alerting change the tables.
             delta = changed.where(~F.col("_tombstone"))
             if path_exists(spark, windows_path):
-                stored_keys = read_live(spark, windows_path).select("mid", "window_start")
+                # Withdrawn windows count too: a run that stopped after withdrawing them may have left their alerts.
+                stored_keys = spark.read.parquet(windows_path).select("mid", "window_start")
                 retracted = changed.where(F.col("_tombstone")).join(stored_keys, ["mid", "window_start"], "left_semi")
                 delta = delta.unionByName(retracted)
             # Materialised before the window table is rewritten: later steps must not re-read the new table.
@@ -413,23 +418,31 @@ def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
 # -- live counters -----------------------------------------------------------------
 
 
-def start_live_gmv_by_minute(order_records: DataFrame, out_path: str, checkpoint: str, lateness: str = "1 day",
+def start_live_gmv_by_minute(order_records: DataFrame, out_path: str, checkpoint: str, buckets: int = 16,
                              trigger: dict | None = None) -> StreamingQuery:
-    """Orders and exact order amount per minute of creation time, late orders included."""
-    parsed = orders.parse_orders(topic_rows(order_records, "order")).where(
-        F.col("id").isNotNull() & F.col("event_time").isNotNull()
-    )
-    unique = parsed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["id"])
-    per_minute = unique.groupBy(F.window("event_time", "1 minute").alias("w")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("total_amount").cast("decimal(38,2)").alias("gmv"),
-    ).select(F.col("w.start").alias("window_start"), "orders", "gmv")
+    """Keep the time and amount of every order current for :func:`read_live_gmv_by_minute`.
+
+    Each batch appends the latest row of its orders as a new version of the hash
+    buckets of their ids, so a corrected amount, a changed time and an order
+    that arrives late all reach the minute they belong to.
+    """
+    routed = topic_rows(order_records, "order")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", F.to_date(F.col("window_start")))
-        append_version(rows, out_path, "day", batch_id)
+        latest = orders.order_rows_with_rejects(batch).where(F.col("id").isNotNull())
+        rows = latest.select("id", "event_time", "total_amount", "seq", "row_pos",
+                             F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket"))
+        append_version(rows, out_path, "bucket", batch_id)
+
+    return _start(routed, "live_gmv_by_minute", checkpoint, handle, trigger)
 
-    return _start(per_minute, "live_gmv_by_minute", checkpoint, handle, trigger, output_mode="update")
+
+def read_live_gmv_by_minute(spark: SparkSession, out_path: str) -> DataFrame:
+    """Orders and exact order amount per minute of creation time, from the latest row of each order."""
+    current = read_versions(spark, out_path, ["id"], ["seq", "row_pos"]).where(F.col("event_time").isNotNull())
+    return current.groupBy(F.window("event_time", "1 minute").alias("w")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("gmv"),
+    ).select(F.col("w.start").alias("window_start"), "orders", "gmv")
 
 
 def start_live_action_rate(lines: DataFrame, out_path: str, checkpoint: str, lateness: str = LOG_LATENESS,
