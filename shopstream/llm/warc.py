@@ -179,7 +179,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(read, READ)
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(read, READ)
 
 
 def page_id_of(column: str):
