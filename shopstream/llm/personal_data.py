@@ -58,6 +58,12 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def is_byte(number: str) -> bool:
+    """Whether a decimal number of any length, leading zeros included, is at most 255."""
+    number = number.lstrip("0")
+    return len(number) <= 3 and int(number or 0) <= 255
+
+
 def find_spans(text: str) -> list[tuple[int, str, int]]:
     """All (start, kind, end) in code points, end exclusive, by start and then by the order of KINDS."""
     spans = []
@@ -90,7 +96,7 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
             if at >= done["ip"]:
                 numbers = FOUR_NUMBERS.match(text, at)
                 done["ip"] = (numbers or DIGITS.match(text, at)).end()
-                if numbers and all(len(n.lstrip("0")) <= 3 and int(n) <= 255 for n in numbers[0].split(".")):
+                if numbers and all(is_byte(n) for n in numbers[0].split(".")):
                     spans.append((at, "ip", numbers.end()))
             if at >= done["card"]:
                 groups = DIGIT_GROUPS.match(text, at)

@@ -30,6 +30,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def lowered(text: str) -> Column:
+    """The text in lower case; a capital sigma does not depend on what follows it, so equal words stay equal."""
+    return F.lower(F.replace(text, F.lit("\u03a3"), F.lit("\u03c3")))
+
+
 def words(text: Column) -> Column:
     """The words of a lower-case text; none for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS), "")
@@ -79,13 +84,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     windows = stored(item_windows(benchmark, window_words), "benchmark-windows")
     lengths = sorted(r.length for r in windows.select("length").distinct().collect())
     short = [n for n in lengths if n < window_words]
-    of_text = lambda: fingerprints(F.lower("text"), window_words, gram_words, short)
+    of_text = lambda: fingerprints(lowered("text"), window_words, gram_words, short)
     wanted = benchmark.select(F.explode(of_text()).alias("mark")).distinct().withColumn("found", F.lit(True))
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     marks = texts.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "text_hash",
-        F.size(words(F.lower("text"))).alias("n_words"), of_text().alias("marks"),
+        F.size(words(lowered("text"))).alias("n_words"), of_text().alias("marks"),
     ).select("row", "doc_id", "text_hash", "n_words", F.explode_outer("marks").alias("mark"))
     rows = stored(marks.join(wanted, "mark", "left").groupBy("row", "doc_id", "text_hash", "n_words").agg(
         F.max("found").alias("found")), "winnowed")

@@ -89,6 +89,12 @@ def test_personal_data_kinds():
     assert personal_data.luhn("79927398713") and not personal_data.luhn("79927398710")
 
 
+def test_addresses_with_very_long_numbers():
+    zeros = "0" * 5000
+    assert [s[:2] for s in personal_data.find_spans(f"{zeros}1.2.3.{zeros}")] == [(0, "ip")]
+    assert not [s for s in personal_data.find_spans(f"{'9' * 5000}.2.3.4") if s[1] == "ip"]
+
+
 def test_personal_data_frame(docs):
     got = personal_data.find_personal_data(docs)
     assert got.count() == docs.count()
@@ -265,6 +271,13 @@ def test_benchmark_hits(spark, short_items):
     assert clean.count() == sum(plain_hits(t, items)[1] == 0 for _, t in rows)
 
 
+def test_benchmark_hits_do_not_depend_on_what_follows_a_word(spark):
+    item = "the ten words of this small benchmark item end with \u0391\u03a3"
+    docs = spark.createDataFrame([(1, item + "'\u0392 and more"), (2, item + " and more")], "doc_id long, text string")
+    hits = winnowing.benchmark_hits(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))[1]
+    assert sorted((r.doc_id, r.n_hit) for r in hits.collect()) == [(1, 11), (2, 11)]
+
+
 def test_no_benchmark_items(spark, docs):
     totals, hits = winnowing.benchmark_hits(docs, spark.createDataFrame([], "item_id long, text string"))
     assert totals.count() == docs.count() and hits.count() == 0
