@@ -1,10 +1,12 @@
-"""Command line: run one batch job or report over a data folder.
+"""Command line: run a batch job or report over a data folder, a stream, or a report over stored tables.
 
     python -m shopstream list
     python -m shopstream dau_daily_series /data/shop --show 20
     python -m shopstream sale_detail_build /data/shop --warehouse /warehouse/shop
     python -m shopstream gmv_daily_series /data/shop --out /reports/gmv_daily
     python -m shopstream compact dau /warehouse/shop/dau --version 1200
+    python -m shopstream stream cdc /landing /warehouse/shop
+    python -m shopstream serve daily_totals /warehouse/shop date=2026-03-05
 """
 
 from __future__ import annotations
@@ -12,18 +14,46 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from shopstream.plans import batch
+from shopstream.plans import batch, live, serving
 from shopstream.session import build_session
 
 
-def _jobs() -> dict:
+def _jobs(module=batch) -> dict:
     return {
         name: fn
-        for name, fn in inspect.getmembers(batch, inspect.isfunction)
-        if not name.startswith("_") and fn.__module__ == batch.__name__
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and fn.__module__ == module.__name__
     }
 
 
+def _stream(argv: list[str]) -> None:
+    parser = argparse.ArgumentParser(prog="shopstream stream", description="Run a continuous job until it is stopped.")
+    parser.add_argument("job", choices=live.JOBS)
+    parser.add_argument("landing", help="folder where the raw feeds arrive")
+    parser.add_argument("warehouse", help="folder of topics, tables and checkpoints")
+    parser.add_argument("--once", action="store_true", help="stop after what has arrived so far")
+    parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    args = parser.parse_args(argv)
+    spark = build_session(f"shopstream-{args.job}", master=args.master)
+    live.start(spark, args.job, args.landing, args.warehouse, args.once).awaitTermination()
+    spark.stop()
+
+
+def _serve(argv: list[str]) -> None:
+    reports = _jobs(serving)
+    parser = argparse.ArgumentParser(prog="shopstream serve", description="Show a dashboard report from the stored tables.")
+    parser.add_argument("report", choices=sorted(reports))
+    parser.add_argument("warehouse", help="folder of the stored tables")
+    parser.add_argument("settings", nargs="*", metavar="name=value", help="the report's parameters, e.g. date=2026-03-05")
+    parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    args = parser.parse_args(argv)
+    settings = dict(s.split("=", 1) for s in args.settings)
+    settings |= {name: int(settings[name]) for name in ("page", "size") if name in settings}
+    spark = build_session(f"shopstream-{args.report}", master=args.master)
+    reports[args.report](spark, args.warehouse, **settings).show(100, truncate=False)
+    spark.stop()
+
+
 def _compact(argv: list[str]) -> None:
     from shopstream.plans.maintenance import STREAM_TABLES, compact_stream_table
 
@@ -42,8 +72,9 @@ def main(argv: list[str] | None = None) -> None:
     import sys
 
     argv = sys.argv[1:] if argv is None else argv
-    if argv and argv[0] == "compact":
-        _compact(argv[1:])
+    commands = {"compact": _compact, "stream": _stream, "serve": _serve}
+    if argv and argv[0] in commands:
+        commands[argv[0]](argv[1:])
         return
     jobs = _jobs()
     parser = argparse.ArgumentParser(prog="shopstream", description=__doc__.splitlines()[0])

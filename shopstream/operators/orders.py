@@ -103,12 +103,15 @@ def order_line_rows(routed: DataFrame) -> DataFrame:
     return _latest_by_id(parsed).select(*LINE_ROW_COLUMNS)
 
 
-def order_table(orders: DataFrame) -> DataFrame:
-    """The stored order table: one row per id with the phone masked and no recipient name."""
+def order_table(orders: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The stored order table: one row per id with the phone masked and no recipient name.
+
+    ``carry`` names extra columns of ``orders`` kept in the result.
+    """
     return orders.select(
         "id", "user_id", "province_id", "order_status", "payment_way",
         mask_phone("consignee_tel").alias("consignee_tel"),
-        "total_amount", "create_time", "create_date", "create_hour",
+        "total_amount", "create_time", "create_date", "create_hour", *(carry or []),
     )
 
 

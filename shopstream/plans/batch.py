@@ -43,6 +43,7 @@ from shopstream.sources import (
 DEFAULT_DATE = reports.DEFAULT_DATE
 DEFAULT_AS_OF = sales.DEFAULT_AS_OF
 DEFAULT_KEYWORD = "耳机"
+DAY_MS = 86_400_000
 
 
 def _warehouse(spark: SparkSession, warehouse: str | None, label: str) -> str:
@@ -260,7 +261,8 @@ def coupon_alert_build(spark: SparkSession, data_dir: str, warehouse: str | None
     """Maintain the alert table: one alert per device and minute, upserted by alert_id into dt partitions."""
     root = _warehouse(spark, warehouse, "alerts")
     rows = _alerts(spark, data_dir)
-    upsert_partitioned(spark, rows, f"{root}/coupon_alert", keys=["alert_id"], partition_col="dt", order=["ts"])
+    upsert_partitioned(spark, rows, f"{root}/coupon_alert", keys=["alert_id"], partition_col="dt", order=["ts"],
+                       keys_move=False)
     return _read_back(spark, f"{root}/coupon_alert", rows.schema)
 
 
@@ -315,18 +317,22 @@ def order_line_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_table_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Maintain the masked order table, partitioned by create_date and keyed by id."""
+    """Maintain the masked order table, partitioned by create_date and keyed by id.
+
+    A stored order gives way only to a later row of the change feed.  One whose
+    latest row has no readable time is stored without a date, which readers leave out.
+    """
     root = _warehouse(spark, warehouse, "orders")
     parsed = orders.order_rows_with_rejects(_routed(spark, data_dir)).persist()
     try:
         rejected = parsed.where(F.col("reject_reason").isNotNull()).select("reject_reason", *orders.ORDER_ROW_COLUMNS)
         write_keyed_table(rejected, f"{root}/order_rejects")
-        good = parsed.where(F.col("reject_reason").isNull()).select(*orders.ORDER_ROW_COLUMNS)
-        table = orders.order_table(good)
-        upsert_partitioned(spark, table, f"{root}/orders", keys=["id"], partition_col="create_date")
+        position = ["seq", "row_pos"]
+        table = orders.order_table(parsed.where(F.col("id").isNotNull()), carry=position)
+        upsert_partitioned(spark, table, f"{root}/orders", keys=["id"], partition_col="create_date", order=position)
     finally:
         parsed.unpersist()
-    return _read_back(spark, f"{root}/orders", table.schema)
+    return _read_back(spark, f"{root}/orders", table.drop(*position).schema).where(F.col("create_date").isNotNull())
 
 
 def gmv_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,7 +459,11 @@ def daily_totals(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -
 
 def hourly_dau_comparison(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Active devices by hour: a day against the day before."""
-    return reports.hourly_dau_comparison(activity.first_per_device_day(_startups(spark, data_dir)), date)
+    # Both days are cut out by receive time, which the scan can filter, before any body is parsed.
+    midnight = F.datediff(F.to_date(F.lit(date)), F.lit("1970-01-01").cast("date")).cast("long") * DAY_MS
+    received = F.col("received_ms")
+    lines = read_table(spark, data_dir, "app_log_lines").where((received >= midnight - DAY_MS) & (received < midnight + DAY_MS))
+    return reports.hourly_dau_comparison(activity.first_per_device_day(applogs.startup_logs(spread_small_scan(lines))), date)
 
 
 def hourly_gmv_comparison(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:

@@ -20,7 +20,8 @@ STREAM_TABLES = {
     "orders": (["id"], lambda: ["seq", "row_pos"], "create_date"),
     "sale_detail": (["order_detail_id"], lambda: ["l_seq", "l_pos", "o_seq", "o_pos"], "dt"),
     "users": (["id"], lambda: ["seq", "row_pos"], "bucket"),
-    "gmv_by_minute": (["window_start"], lambda: [], "day"),
+    "sale_rows": (["topic", "id"], lambda: ["seq", "row_pos"], "topic"),
+    "gmv_by_minute": (["id"], lambda: ["seq", "row_pos"], "bucket"),
     "action_rate": (["window_start", "evid"], lambda: [], "day"),
 }
 

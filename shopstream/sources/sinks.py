@@ -6,15 +6,15 @@ touches: the stored rows of those partitions are merged with the new rows
 and then swapped in with a dynamic partition overwrite.  The result depends
 only on the stored rows and the batch, so replaying a batch changes nothing.
 
-Assumption: a key never moves between partitions (the partition column is
-derived from the key or from fields that do not change for a key), and one
-writer updates a table at a time.  Users who need concurrent writers should
+A key whose partition changes is moved: the partition that held it is rewritten
+too.  Assumption: one writer updates a table at a time.  Users who need concurrent writers should
 use a table format with transactional MERGE.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    p, fs = _hadoop_path(spark, path)
+    fs.mkdirs(p)
+
+
+def in_partitions(column: str, values: Iterable) -> Column:
+    """Whether a partition column is one of ``values``; as these are literals, other partitions are not read."""
+    values = set(values)
+    known = F.col(column).isin(values - {None})
+    return known | F.col(column).isNull() if None in values else known
+
+
 def _remove_own_staging(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this module created in the same call."""
     p, fs = _hadoop_path(spark, path)
@@ -61,6 +74,7 @@ def upsert_partitioned(
     partition_col: str,
     order: list[Column | str] | None = None,
     columns: list[str] | None = None,
+    keys_move: bool = True,
 ) -> DataFrame:
     """Merge ``updates`` into the Parquet table at ``path``, keyed by ``keys``.
 
@@ -68,37 +82,40 @@ def upsert_partitioned(
     ``order`` the new row wins over the stored one.  ``columns`` are the stored
     columns (default: all of ``updates``).  To delete a key, store a row with a
     true ``_tombstone`` column and read the table with :func:`read_live`.
-    Only partitions present in ``updates`` are read and rewritten.  Returns the
-    stored table.
+    Only partitions of ``updates`` and those that hold one of its keys are
+    rewritten; looking for the latter reads the table's key columns, which
+    ``keys_move=False`` saves where a key determines its partition.  Returns
+    the stored table.
     """
     columns = columns or updates.columns
     schema = updates.select(*columns).schema
     rank = list(order or []) + ["_is_new"]
-    new_rows = updates.withColumn("_is_new", F.lit(1))
     if not path_exists(spark, path):
-        merged = latest_per_key(new_rows, keys, rank).select(*columns)
+        merged = latest_per_key(updates.withColumn("_is_new", F.lit(1)), keys, rank).select(*columns)
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return spark.read.schema(schema).parquet(path).select(*columns)
 
-    touched = updates.select(partition_col).distinct()
-    stored = (
-        spark.read.schema(schema).parquet(path)
-        .join(touched, partition_col, "left_semi")
-        .withColumn("_is_new", F.lit(0))
-    )
-    merged = latest_per_key(stored.unionByName(new_rows.select(*columns, "_is_new")), keys, rank).select(*columns)
-
-    # The merged rows read the target, so they are staged before the target is overwritten.
-    staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (
-        spark.read.schema(schema).parquet(staging)
-        .select(*columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    # Updates and merged rows may read the target, so both are staged before it is overwritten.
+    root = path.rstrip("/")
+    staging = f"{root}/_staging/{uuid.uuid4().hex}"
+    updates.select(*columns).write.parquet(f"{staging}/updates")
+    new_rows = spark.read.schema(schema).parquet(f"{staging}/updates")
+    stored = spark.read.schema(schema).parquet(path).select(*columns)
+
+    def partitions(rows: DataFrame) -> set:
+        return {r[0] for r in rows.select(partition_col).distinct().collect()}
+
+    touched = partitions(new_rows)
+    if keys_move and partition_col not in keys:
+        touched |= partitions(stored.select(*keys, partition_col).join(new_rows.select(*keys), keys, "left_semi"))
+    both = stored.where(in_partitions(partition_col, touched)).withColumn("_is_new", F.lit(0)).unionByName(
+        new_rows.withColumn("_is_new", F.lit(1)))
+    latest_per_key(both, keys, rank).select(*columns).write.partitionBy(partition_col).parquet(f"{staging}/merged")
+    merged = spark.read.schema(schema).parquet(f"{staging}/merged").select(*columns)
+    overwrite_partitions(merged, path, partition_col)
+    for value in touched - partitions(merged):  # all its keys have moved away
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        merged.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{root}/{partition_col}={folder}")
     _remove_own_staging(spark, staging)
     return spark.read.schema(schema).parquet(path).select(*columns)
 

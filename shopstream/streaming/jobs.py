@@ -43,7 +43,7 @@ from shopstream.functions import (
 from shopstream.operators import alerts, applogs, cdc, orders, sales
 from shopstream.schemas import USER_INFO_FIELDS
 from shopstream.session import checkpoint_root
-from shopstream.sources.sinks import path_exists, read_live, upsert_partitioned
+from shopstream.sources.sinks import in_partitions, path_exists, read_live, upsert_partitioned
 from shopstream.sources.versions import append_version, read_versions
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -88,14 +88,25 @@ def topic_rows(records: DataFrame, topic: str) -> DataFrame:
 # -- log ingestion ------------------------------------------------------------
 
 
+def _not_yet_written(batch: DataFrame, folders: list[str], batch_id: int) -> DataFrame:
+    """The lines of a batch that no earlier batch wrote; line ids grow with time, so their range skips most stored files."""
+    spark = batch.sparkSession
+    first, last = batch.agg(F.min("line_id"), F.max("line_id")).first()
+    for folder in folders:
+        if path_exists(spark, folder):
+            written = spark.read.schema("line_id long, batch_id int").parquet(folder).where(
+                (F.col("batch_id") < batch_id) & F.col("line_id").between(first, last))
+            batch = batch.join(written.select("line_id"), "line_id", "left_anti")
+    return batch
+
+
 def start_log_ingest(lines: DataFrame, out_root: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Stamp, route and archive arriving log lines; quarantine bodies that are not JSON objects.
 
     Outputs under ``out_root``: ``topics`` (topic, line_id, ts, log_date, value),
     ``archive`` (stamped JSON lines by log_date) and ``quarantine``.  No line is
-    too late.  A line delivered again is dropped within its batch; across
-    batches the reader of the topics keeps one row per ``line_id``.
+    too late, and one delivered again is dropped, however much later it comes.
     """
     head = parse_object("body", "type string")
     is_object = parsed_is_object(head)
@@ -110,7 +121,8 @@ def start_log_ingest(lines: DataFrame, out_root: str, checkpoint: str,
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["line_id"]).persist()
+        batch = _not_yet_written(batch.dropDuplicates(["line_id"]), [f"{out_root}/topics", f"{out_root}/quarantine"], batch_id)
+        batch.persist()
         try:
             routed = batch.where("_is_object").select(
                 "topic", "line_id", "ts", "log_date",
@@ -300,7 +312,9 @@ def start_sale_details(order_records: DataFrame, line_records: DataFrame, user_t
 
     Both sides are buffered in the join state until the watermark passes their
     arrival time plus the bound.  Each batch looks up buyers in the user
-    dimension as stored at that moment.
+    dimension as stored at that moment.  The position of every order and line row
+    is kept beside the table (``<table_path>_latest``), so that readers leave out
+    sales of rows that a later one has replaced.
     """
     order_rows = orders.parse_orders(topic_rows(order_records, "order")).where(
         F.col("id").isNotNull() & F.col("event_time").isNotNull()
@@ -332,20 +346,37 @@ def start_sale_details(order_records: DataFrame, line_records: DataFrame, user_t
         & (ln["l_arrival"] <= o["o_arrival"] + bound),
         "inner",
     )
+    positions = [
+        topic_rows(records, topic).select(F.lit(topic).alias("topic"), F.col("after")["id"].alias("id"), "seq", "row_pos")
+        for records, topic in ((order_records, "order"), (line_records, "order_detail"))
+    ]
+    rows = pairs.unionByName(positions[0].unionByName(positions[1]), allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        users = read_user_dimension(spark, user_table)
-        enriched = sales.enrich_with_users(batch, users, as_of, carry=["l_seq", "l_pos", "o_seq", "o_pos"])
-        append_version(enriched, table_path, "dt", batch_id)
+        batch.persist()
+        try:
+            seen = batch.where(F.col("topic").isNotNull() & F.col("id").isNotNull()).select("topic", "id", "seq", "row_pos")
+            append_version(seen, f"{table_path}_latest", "topic", batch_id)
+            users = read_user_dimension(spark, user_table)
+            enriched = sales.enrich_with_users(
+                batch.where(F.col("topic").isNull()), users, as_of, carry=["l_seq", "l_pos", "o_seq", "o_pos"])
+            append_version(enriched, table_path, "dt", batch_id)
+        finally:
+            batch.unpersist()
 
-    return _start(pairs, "sale_details", checkpoint, handle, trigger)
+    return _start(rows, "sale_details", checkpoint, handle, trigger)
 
 
 def read_sale_details(spark: SparkSession, table_path: str) -> DataFrame:
-    """The sale-detail table kept by :func:`start_sale_details`, one row per order line."""
-    latest = read_versions(spark, table_path, ["order_detail_id"], ["l_seq", "l_pos", "o_seq", "o_pos"])
-    return latest.select(*sales.SALE_COLUMNS)
+    """The sale-detail table kept by :func:`start_sale_details`: one row per order line, from the latest rows of both."""
+    current = read_versions(spark, table_path, ["order_detail_id"], ["l_seq", "l_pos", "o_seq", "o_pos"])
+    latest = read_versions(spark, f"{table_path}_latest", ["topic", "id"], ["seq", "row_pos"])
+    for topic, row_id, seq, pos in (("order", "order_id", "o_seq", "o_pos"), ("order_detail", "order_detail_id", "l_seq", "l_pos")):
+        rows = latest.where(F.col("topic") == topic).select(
+            F.col("id").alias(row_id), F.col("seq").alias(seq), F.col("row_pos").alias(pos))
+        current = current.join(rows, [row_id, seq, pos], "left_semi")
+    return current.select(*sales.SALE_COLUMNS)
 
 
 # -- coupon alerts ----------------------------------------------------------------
@@ -385,7 +416,8 @@ def start_coupon_alerts(events: DataFrame, windows_path: str, alerts_path: str,
             delta = changed.where(~F.col("_tombstone"))
             if path_exists(spark, windows_path):
                 # Withdrawn windows count too: a run that stopped after withdrawing them may have left their alerts.
-                stored_keys = spark.read.parquet(windows_path).select("mid", "window_start")
+                days = [r.dt for r in changed.select("dt").distinct().collect()]
+                stored_keys = spark.read.parquet(windows_path).where(in_partitions("dt", days)).select("mid", "window_start")
                 retracted = changed.where(F.col("_tombstone")).join(stored_keys, ["mid", "window_start"], "left_semi")
                 delta = delta.unionByName(retracted)
             # Materialised before the window table is rewritten: later steps must not re-read the new table.
@@ -394,16 +426,17 @@ def start_coupon_alerts(events: DataFrame, windows_path: str, alerts_path: str,
             if delta.isEmpty():
                 return
             upsert_partitioned(spark, delta, windows_path, keys=["mid", "window_start"], partition_col="dt",
-                               columns=window_cols)
+                               columns=window_cols, keys_move=False)
             touched = delta.select("mid", "_minute", "dt").distinct()
-            live = read_live(spark, windows_path).join(touched, ["mid", "_minute", "dt"], "left_semi")
+            days = [r.dt for r in touched.select("dt").distinct().collect()]
+            live = read_live(spark, windows_path).where(in_partitions("dt", days)).join(touched, ["mid", "_minute", "dt"], "left_semi")
             recomputed = alerts.alerts_from_windows(live.drop("_minute", "dt"))
             keys = touched.select(alert_id("mid", F.col("_minute") * 60_000).alias("alert_id"), "mid", "dt")
             merged = keys.join(recomputed.drop("mid", "dt"), "alert_id", "left").select(
                 "alert_id", "mid", "uids", "item_ids", "events", "ts", "dt",
                 F.col("ts").isNull().alias("_tombstone"),
             )
-            upsert_partitioned(spark, merged, alerts_path, keys=["alert_id"], partition_col="dt")
+            upsert_partitioned(spark, merged, alerts_path, keys=["alert_id"], partition_col="dt", keys_move=False)
         finally:
             changed.unpersist()
 

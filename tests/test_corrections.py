@@ -51,6 +51,28 @@ def test_live_amounts_follow_corrections(spark, scratch):
     assert sorted(map(tuple, rows)) == [("02 10:00", 1, Decimal("20.00")), ("03 11:30", 1, Decimal("1.00"))]
 
 
+def test_sales_of_replaced_rows_are_left_out(spark, scratch):
+    """Invented feed: order a is replaced after the join bound, b by an unreadable row, line 3 by one for another order."""
+    def record(seq, minute, **after):
+        return seq, 1, datetime(2026, 3, 2, 10, minute), json.dumps(after)
+
+    made = "2026-03-02 10:00:00"
+    batches = [
+        ([record(1, 0, id="a", create_time=made), record(2, 0, id="b", create_time=made), record(3, 0, id="c", create_time=made)],
+         [record(4, 0, id="1", order_id="a"), record(5, 0, id="2", order_id="b"), record(6, 0, id="3", order_id="c"),
+          record(7, 0, id="4", order_id="c")]),
+        ([record(8, 9, id="a", create_time=made), record(9, 1, id="b", create_time="soon")], [record(10, 1, id="3", order_id="x")]),
+    ]
+    schema = "seq long, row_pos int, arrival_time timestamp, value string"
+    for rows in batches:
+        for name, records in zip(("orders", "lines"), rows):
+            spark.createDataFrame(records, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        feed = lambda name: spark.readStream.schema(schema).parquet(f"{scratch}/{name}")
+        jobs.start_sale_details(feed("orders"), feed("lines"), f"{scratch}/users", f"{scratch}/sales",
+                                f"{scratch}/checkpoint", trigger=ONCE).awaitTermination()
+    assert [r.order_detail_id for r in jobs.read_sale_details(spark, f"{scratch}/sales").collect()] == ["4"]
+
+
 def test_only_complete_objects_are_json(spark):
     good = ['{"mid":"a"}', " {} ", '{"mid":{"x":[1]}}']
     bad = ['{"mid":"a"} more', '{"mid":"a"}{"mid":"b"}', '{"mid":"a"},{"mid":"b"}', "{'mid':'a'}", '[{"mid":"a"}]', "5", "null", "", None, '{"mid"']

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from shopstream.plans import batch
+from shopstream.schemas import RAW_TABLES
 from shopstream.sources import archive_json_lines, publish_topics, read_topic, upsert_partitioned
 
 SCHEMA = "id string, v long, day date"
@@ -40,6 +41,30 @@ def test_upsert_without_order_lets_new_rows_win_and_leaves_other_days(spark, scr
     assert sorted(os.listdir(f"{path}/day=2026-03-02")) == day2_files
 
 
+def test_a_key_that_changes_its_partition_is_stored_once(spark, scratch):
+    path = f"{scratch}/t"
+    upsert_partitioned(spark, spark.createDataFrame([("a", 1, D1), ("b", 3, D2)], SCHEMA), path, ["id"], "day", order=["v"])
+    update = spark.createDataFrame([("a", 2, D2), ("b", 1, D1)], SCHEMA)
+    for _ in range(2):
+        upsert_partitioned(spark, update, path, ["id"], "day", order=["v"])
+        assert stored(spark, path) == [("a", 2, D2), ("b", 3, D2)]
+
+
+def test_an_older_feed_does_not_replace_stored_orders(spark, scratch):
+    def feed(name, *rows):
+        """Invented change entries, each with one order: (seq, id, amount, create_time)."""
+        entries = [(seq, dt.datetime(2026, 3, 1), "shopdb", "order_info", "ROWDATA", "INSERT",
+                    [([("id", i), ("total_amount", amount), ("create_time", created)],)]) for seq, i, amount, created in rows]
+        spark.createDataFrame(entries, RAW_TABLES["cdc_entries"]).write.parquet(f"{scratch}/{name}/cdc_entries.parquet")
+        table = batch.order_table_build(spark, f"{scratch}/{name}", warehouse=f"{scratch}/warehouse")
+        return sorted((r.id, str(r.total_amount), r.create_date) for r in table.collect())
+
+    day1, day2 = "2026-03-01 10:00:00", "2026-03-02 10:00:00"
+    assert feed("new", (5, "a", "5.00", day2), (6, "b", "6.00", day1)) == [("a", "5.00", D2), ("b", "6.00", D1)]
+    assert feed("old", (1, "a", "1.00", day1), (2, "c", "2.00", day1)) == [("a", "5.00", D2), ("b", "6.00", D1), ("c", "2.00", D1)]
+    assert feed("next", (7, "b", "6.00", "soon"), (8, "c", "3.00", day2)) == [("a", "5.00", D2), ("c", "3.00", D2)]
+
+
 def test_archive_and_topics_round_trip(spark, scratch):
     df = spark.createDataFrame([("start", 1, D1, '{"ts":1}'), ("event", 2, D2, '{"ts":2}')],
                                "topic string, line_id long, day date, value string")
