@@ -173,6 +173,16 @@ def test_segments_forecasts_and_recommendations_are_well_formed(spark, data_root
     assert per_device.where((F.col("n") > 10) | (F.col("n") != F.col("top"))).count() == 0
 
 
+def test_items_used_in_turn(spark):
+    hour = 3_600_000
+    rows = [("a", "x", 1, 1), ("a", "y", 2, 2), ("a", None, 3, 3), ("a", "y", 4, 4), ("a", "z", 5, 5), ("b", "x", 1, 6),
+            ("b", "y", 2, 7), ("b", "w", hour, 8)]  # w comes an hour later
+    events = spark.createDataFrame(rows, "mid string, itemid string, ts long, line_id long")
+    pairs = lambda n: sorted(map(tuple, models.items_used_in_turn(events, n).collect()))
+    assert pairs(50) == [("x", "y"), ("y", "x"), ("y", "z"), ("z", "y")]
+    assert pairs(1) == [("x", "y"), ("y", "x"), ("z", "y")]
+
+
 def test_device_sessions_reference(spark, data_root):
     lines = batch._lines(spark, f"{data_root}/sf0.001")
     sessions = activity.device_sessions(applogs.all_logs(lines))
