@@ -33,15 +33,18 @@ ROUTES = [
     ("user_info", ("INSERT", "UPDATE"), "user"),
 ]
 
+# Every version of an order, its later changes included.
+ORDER_VERSIONS = [("order_info", ("INSERT", "UPDATE"), "order")]
+
 ROUTED_COLUMNS = ["seq", "row_pos", "topic", "arrival_time", "after"]
 
 
-def route_topic(table_name: Column | str = "table_name", event_type: Column | str = "event_type") -> Column:
+def route_topic(table_name: Column | str = "table_name", event_type: Column | str = "event_type", routes=ROUTES) -> Column:
     """Topic of a change by table and change type; null when it is not routed."""
     table = F.col(table_name) if isinstance(table_name, str) else table_name
     change = F.col(event_type) if isinstance(event_type, str) else event_type
     expr = None
-    for source, changes, topic in ROUTES:
+    for source, changes, topic in routes:
         cond = (table == F.lit(source)) & change.isin(*changes)
         expr = F.when(cond, F.lit(topic)) if expr is None else expr.when(cond, F.lit(topic))
     return expr
@@ -56,20 +59,20 @@ def cdc_row_changes(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFr
     return entries.where((F.col("database") == F.lit(database)) & (F.col("entry_type") == F.lit(ROW_DATA)))
 
 
-def routable_changes(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
+def routable_changes(entries: DataFrame, database: str = SHOP_DATABASE, routes=ROUTES) -> DataFrame:
     """Row changes of the routed tables and change types: a superset of what is routed.
 
     Written as IN lists so the scan can skip other tables' entries; the exact
     routing rule is applied afterwards.
     """
-    tables = [source for source, _, _ in ROUTES]
-    changes = sorted({c for _, cs, _ in ROUTES for c in cs})
+    tables = [source for source, _, _ in routes]
+    changes = sorted({c for _, cs, _ in routes for c in cs})
     return cdc_row_changes(entries, database).where(
         F.col("table_name").isin(*tables) & F.col("event_type").isin(*changes)
     )
 
 
-def cdc_split(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
+def cdc_split(entries: DataFrame, database: str = SHOP_DATABASE, routes=ROUTES) -> DataFrame:
     """One row per changed row of a routed entry: seq, row_pos (1-based), topic, arrival_time, after.
 
     ``after`` maps each column name to its value text (a repeated name keeps its
@@ -77,8 +80,8 @@ def cdc_split(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
     shuffle, so markers, DDL and other databases never cross the network.
     """
     routed = (
-        routable_changes(entries, database)
-        .select("seq", "arrival_time", route_topic().alias("topic"), "rows")
+        routable_changes(entries, database, routes)
+        .select("seq", "arrival_time", route_topic(routes=routes).alias("topic"), "rows")
         .where(F.col("topic").isNotNull())
         .dropDuplicates(["seq"])
     )

@@ -8,7 +8,7 @@ DECIMAL(38,2).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions import (
@@ -151,8 +151,6 @@ def repeat_buyer_daily(orders: DataFrame) -> DataFrame:
     per day rather than one per order.  A day whose orders all lack a buyer
     has zero buyers.
     """
-    from pyspark.sql import Window
-
     buyer_days = orders.select("user_id", "create_date").distinct()
     first = F.min("create_date").over(Window.partitionBy("user_id"))
     flagged = buyer_days.withColumn("is_repeat", F.col("user_id").isNotNull() & (F.col("create_date") > first))
@@ -247,8 +245,6 @@ def sku_sales_daily(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def top_skus_by_revenue(sku_daily: DataFrame, k: int = 10) -> DataFrame:
     """Each order day's ``k`` products with the highest revenue (nulls last, ties by sku_id)."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("create_date").orderBy(F.col("revenue").desc_nulls_last(), F.col("sku_id").asc())
     ranked = sku_daily.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("create_date", F.col("rank").cast("int").alias("rank"), "sku_id", "sku_name", "revenue", "units")
@@ -269,3 +265,53 @@ def line_arrival_delay(orders: DataFrame, lines: DataFrame, bound_s: int = 100)
         F.count(F.lit(1)).alias("lines"),
         F.max("abs_delay").cast("double").alias("max_abs_delay_s"),
     )
+
+
+def order_lifecycle(versions: DataFrame) -> DataFrame:
+    """Every order's first and current status, number of status changes and current values.
+
+    ``versions`` are routed rows with all changes of orders
+    (:data:`shopstream.operators.cdc.ORDER_VERSIONS`).  They count in feed order,
+    whatever their arrival.  Rows without an id are left out; a null status is a
+    status of its own.
+    """
+    a = F.col("after")
+    position = F.struct("seq", "row_pos")
+    rows = versions.where(a["id"].isNotNull()).select(
+        a["id"].alias("id"), "seq", "row_pos", "arrival_time",
+        *[a[c].alias(c) for c in ("order_status", "user_id", "create_time", "total_amount")],
+    )
+    in_order = Window.partitionBy("id").orderBy("seq", "row_pos")
+    before = F.lag(F.struct("order_status")).over(in_order)
+    rows = rows.withColumn("_changed", before.isNotNull() & ~before["order_status"].eqNullSafe(F.col("order_status")))
+    kept = F.struct("order_status", "user_id", "create_time", "total_amount", "arrival_time")
+    return rows.groupBy("id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if("_changed").alias("status_changes"),
+        F.min_by(kept, position).alias("_first"),
+        F.max_by(kept, position).alias("_last"),
+    ).select(
+        "id", "_last.user_id", "_last.create_time", "versions",
+        F.col("_first.order_status").alias("first_status"), F.col("_last.order_status").alias("current_status"),
+        "status_changes", to_amount(F.col("_last.total_amount")).alias("total_amount"),
+        F.col("_first.arrival_time").alias("first_arrival"), F.col("_last.arrival_time").alias("last_arrival"),
+    )
+
+
+def items_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products found in the same order, and how much more often than chance (``lift``).
+
+    A basket holds the different products of one order id; lines without an
+    order id or product are left out.
+    """
+    baskets = lines.where(F.col("order_id").isNotNull() & F.col("sku_id").isNotNull()).select("order_id", "sku_id").distinct()
+    product = lambda side: baskets.select("order_id", F.col("sku_id").alias(f"sku_{side}"))
+    pairs = product("a").join(product("b"), "order_id").where(F.col("sku_a") < F.col("sku_b")).groupBy("sku_a", "sku_b").agg(
+        F.count(F.lit(1)).alias("orders_together"))
+    per_product = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders"))
+    for side in "ab":
+        pairs = pairs.join(per_product.select(F.col("sku_id").alias(f"sku_{side}"), F.col("orders").alias(f"orders_{side}")), f"sku_{side}")
+    together, orders_a, orders_b = (F.col(c).cast("double") for c in ("orders_together", "orders_a", "orders_b"))
+    n_baskets = baskets.agg(F.count_distinct("order_id").cast("double")).scalar()
+    return pairs.select("sku_a", "sku_b", "orders_together", "orders_a", "orders_b",
+                        (together * n_baskets / (orders_a * orders_b)).alias("lift"))

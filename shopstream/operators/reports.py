@@ -45,7 +45,7 @@ def hourly_comparison(rows: DataFrame, date_col: str, hour_col: str, value: Colu
     """24 rows: ``value`` aggregated per hour on ``date`` (today) and the day before (yesterday).
 
     ``value`` is an aggregate expression; both days come from one scan of the
-    two partitions.  Hours without rows give 0.
+    two partitions.  Hours without rows, or without a value, give 0.
     """
     day = F.to_date(F.lit(date))
     prev = F.date_sub(day, 1)
@@ -54,20 +54,12 @@ def hourly_comparison(rows: DataFrame, date_col: str, hour_col: str, value: Colu
     pivot = per_hour.groupBy("hour").agg(
         F.max(F.when(F.col("_d") == day, F.col("_v"))).alias("_today"),
         F.max(F.when(F.col("_d") == prev, F.col("_v"))).alias("_yesterday"),
-        F.max(F.when(F.col("_d") == day, F.lit(1))).alias("_has_today"),
-        F.max(F.when(F.col("_d") == prev, F.lit(1))).alias("_has_yesterday"),
     )
     grid = _hour_grid(rows.sparkSession)
     out = grid.join(pivot, "hour", "left")
 
-    def filled(v: str, has: str) -> Column:
-        return F.when(F.col(has).isNull(), F.lit(0.0)).otherwise(F.col(v).cast("double"))
-
-    return out.select(
-        "hour",
-        filled("_today", "_has_today").alias("today"),
-        filled("_yesterday", "_has_yesterday").alias("yesterday"),
-    )
+    filled = lambda v: F.coalesce(F.col(v).cast("double"), F.lit(0.0))
+    return out.select("hour", filled("_today").alias("today"), filled("_yesterday").alias("yesterday"))
 
 
 def hourly_dau_comparison(dau: DataFrame, date: str = DEFAULT_DATE) -> DataFrame:

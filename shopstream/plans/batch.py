@@ -21,6 +21,7 @@ from shopstream.operators import (
     applogs,
     cdc,
     graphs,
+    journeys,
     models,
     orders,
     quality,
@@ -107,17 +108,30 @@ def _sales(spark: SparkSession, data_dir: str, tolerance_s: int | None = sales.D
     )
 
 
+def _stored_by(rows: DataFrame, path: str, split: str) -> DataFrame:
+    """Write rows in one pass, in a folder for each value of ``split``, and return them as stored."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(split).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # -- app logs -----------------------------------------------------------------
 
 
-def startup_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed start-up rows stamped with the receive time."""
-    return _startups(spark, data_dir)
+def _typed_logs(spark: SparkSession, data_dir: str, warehouse: str | None, kind: str, columns: list[str]) -> DataFrame:
+    logs = applogs.distinct_logs(_lines(spark, data_dir)).where(F.col("kind").isin(kind, "reject"))
+    kept = logs.select("kind", *dict.fromkeys([*columns, *applogs.REJECT_COLUMNS]))
+    path = f"{_warehouse(spark, warehouse, f'{kind}-logs')}/{kind}_logs"
+    return _stored_by(kept, path, "kind").where(F.col("kind") == kind).select(*columns)
+
 
+def startup_logs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Typed start-up rows stamped with the receive time; unreadable lines are stored beside them as ``kind=reject``."""
+    return _typed_logs(spark, data_dir, warehouse, "startup", applogs.STARTUP_COLUMNS)
 
-def event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed event rows stamped with the receive time."""
-    return _events(spark, data_dir)
+
+def event_logs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Typed event rows stamped with the receive time; unreadable lines are stored beside them as ``kind=reject``."""
+    return _typed_logs(spark, data_dir, warehouse, "event", applogs.EVENT_COLUMNS)
 
 
 def log_rejects(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -266,6 +280,14 @@ def coupon_alert_build(spark: SparkSession, data_dir: str, warehouse: str | None
     return _read_back(spark, f"{root}/coupon_alert", rows.schema)
 
 
+def alert_window_history(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                         min_accounts: int = alerts.MIN_ACCOUNTS) -> DataFrame:
+    """Write every evaluated window of the coupon rule, alerting or not, partitioned by day and keyed by (mid, window_start)."""
+    path = f"{_warehouse(spark, warehouse, 'alert-history')}/alert_windows"
+    rows = alerts.alert_window_history(_events(spark, data_dir), min_accounts)
+    return _stored_by(rows.withColumn("day", F.to_date("window_start")), path, "day").select(*rows.columns)
+
+
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: stored alerts, devices, accounts and products involved."""
     return alerts.alert_daily_summary(_alerts(spark, data_dir))
@@ -306,9 +328,37 @@ def cdc_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.cdc_entry_audit(_entries(spark, data_dir))
 
 
-def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed orders, one per id, with creation date and hour."""
-    return _orders(spark, data_dir)
+def order_rows(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Typed orders, one per id, with creation date and hour; rows without id or readable time are stored as ``rejected=true``."""
+    rows = orders.order_rows_with_rejects(_routed(spark, data_dir)).withColumn("rejected", F.col("reject_reason").isNotNull())
+    stored = _stored_by(rows, f"{_warehouse(spark, warehouse, 'order-rows')}/order_rows", "rejected")
+    return stored.where(~F.col("rejected")).select(*orders.ORDER_ROW_COLUMNS)
+
+
+def order_lifecycle(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write every order's first and current status, status changes and current amount as a table keyed by id."""
+    path = f"{_warehouse(spark, warehouse, 'order-lifecycle')}/order_lifecycle"
+    entries = spread_small_scan(cdc.routable_changes(_entries(spark, data_dir), routes=cdc.ORDER_VERSIONS))
+    rows = orders.order_lifecycle(cdc.cdc_split(entries, routes=cdc.ORDER_VERSIONS))
+    write_keyed_table(rows, path)
+    return _read_back(spark, path, rows.schema)
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, with their lift over chance."""
+    return orders.items_bought_together(_lines_rows(spark, data_dir))
+
+
+def sale_attribution(spark: SparkSession, data_dir: str, lookback_days: int = 7) -> DataFrame:
+    """Each sold order line with the buyer's last action on that product before ordering."""
+    routed = _routed(spark, data_dir)
+    return journeys.sale_attribution(
+        orders.order_line_rows(routed), orders.order_rows(routed), _events(spark, data_dir), lookback_days)
+
+
+def purchase_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: active accounts, and how many of them click, fill a cart and order."""
+    return journeys.purchase_funnel_daily(applogs.all_logs(_lines(spark, data_dir)), _order_table(spark, data_dir))
 
 
 def order_line_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,6 +542,11 @@ def search_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_request_batch(read_table(spark, data_dir, "search_requests"), _sales(spark, data_dir))
 
 
+def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What shoppers search for, and which words find no sales."""
+    return search.search_term_report(read_table(spark, data_dir, "search_requests"), _sales(spark, data_dir))
+
+
 def sale_search(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE,
                      keyword: str | None = DEFAULT_KEYWORD) -> DataFrame:
     """Sale lines of one day matching a keyword, in search order."""

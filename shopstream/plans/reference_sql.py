@@ -562,12 +562,8 @@ per_hour AS (
     WHERE {date_col} IN (DATE '2026-03-05', DATE '2026-03-04') GROUP BY 1, 2
 )
 SELECT hours.hour,
-       COALESCE((SELECT CAST(v AS DOUBLE) FROM per_hour p WHERE p.hour = hours.hour AND p.d = DATE '2026-03-05'),
-                CASE WHEN EXISTS (SELECT 1 FROM per_hour p WHERE p.hour = hours.hour AND p.d = DATE '2026-03-05')
-                     THEN NULL ELSE 0.0 END) AS today,
-       COALESCE((SELECT CAST(v AS DOUBLE) FROM per_hour p WHERE p.hour = hours.hour AND p.d = DATE '2026-03-04'),
-                CASE WHEN EXISTS (SELECT 1 FROM per_hour p WHERE p.hour = hours.hour AND p.d = DATE '2026-03-04')
-                     THEN NULL ELSE 0.0 END) AS yesterday
+       COALESCE((SELECT CAST(v AS DOUBLE) FROM per_hour p WHERE p.hour = hours.hour AND p.d = DATE '2026-03-05'), 0.0) AS today,
+       COALESCE((SELECT CAST(v AS DOUBLE) FROM per_hour p WHERE p.hour = hours.hour AND p.d = DATE '2026-03-04'), 0.0) AS yesterday
 FROM hours
 """
 
@@ -651,6 +647,97 @@ SELECT s.request_id, s.total, s.under_25, s.age_25_29,
 FROM shares s JOIN req r USING (request_id)
 """
 
+SEARCH_TERM_REPORT_SQL = f"""
+WITH answers AS ({SEARCH_REQUEST_BATCH_SQL}),
+asked AS (
+    SELECT request_id,
+           COALESCE(array_to_string(list_sort(list_distinct(regexp_extract_all(lower(keyword), '{DUCKDB_TOKEN_PATTERN}'))), ' '), '') AS terms,
+           CASE WHEN regexp_full_match(query_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(query_date AS DATE) END AS day
+    FROM search_requests
+)
+SELECT terms, count(*) AS searches, count(*) FILTER (WHERE total = 0) AS no_hit_searches,
+       count(DISTINCT day) AS days, CAST(sum(total) AS BIGINT) AS hits
+FROM asked JOIN answers USING (request_id) GROUP BY terms
+"""
+
+# -- orders and app use ---------------------------------------------------------
+
+ORDER_LIFECYCLE_SQL = f"""
+WITH entries AS (
+    SELECT seq, any_value(arrival_time) AS arrival_time, any_value(rows) AS rows FROM cdc_entries
+    WHERE database = 'shopdb' AND entry_type = 'ROWDATA' AND table_name = 'order_info' AND event_type IN ('INSERT', 'UPDATE')
+    GROUP BY seq
+),
+changed AS (
+    SELECT seq, timezone('UTC', arrival_time) AS arrival_time, generate_subscripts(rows, 1) AS row_pos, unnest(rows).after_columns AS cols
+    FROM entries
+),
+versions AS (
+    SELECT seq, row_pos, arrival_time, {_after("id")} AS id, {_after("order_status")} AS status, {_after("user_id")} AS user_id,
+           {_after("create_time")} AS create_time, {_after("total_amount")} AS amount
+    FROM changed
+),
+numbered AS (
+    SELECT *, row_number() OVER w AS n, count(*) OVER (PARTITION BY id) AS versions, lag(status) OVER w AS previous
+    FROM versions WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY seq, row_pos)
+)
+SELECT l.id, l.user_id, l.create_time, l.versions, f.status AS first_status, l.status AS current_status,
+       (SELECT count(*) FROM numbered c WHERE c.id = l.id AND c.n > 1 AND c.status IS DISTINCT FROM c.previous) AS status_changes,
+       TRY_CAST(trim(l.amount) AS DECIMAL(18,2)) AS total_amount, f.arrival_time AS first_arrival, l.arrival_time AS last_arrival
+FROM numbered l JOIN numbered f ON l.id = f.id AND f.n = 1 WHERE l.n = l.versions
+"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = _with(CDC_CTES) + """
+, baskets AS (SELECT DISTINCT order_id, sku_id FROM line_rows WHERE order_id IS NOT NULL AND sku_id IS NOT NULL),
+products AS (SELECT sku_id, count(*) AS n FROM baskets GROUP BY 1),
+pairs AS (
+    SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS orders_together
+    FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.sku_id < b.sku_id GROUP BY 1, 2
+)
+SELECT sku_a, sku_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       orders_together * (SELECT count(DISTINCT order_id) FROM baskets) / CAST(a.n * b.n AS DOUBLE) AS lift
+FROM pairs JOIN products a ON sku_a = a.sku_id JOIN products b ON sku_b = b.sku_id
+"""
+
+SALE_ATTRIBUTION_SQL = _with(APP_LOG_CTES, CDC_CTES) + """
+, sold AS (
+    SELECT l.id AS order_detail_id, l.order_id, o.user_id, l.sku_id,
+           CAST(l.order_price * l.sku_num AS DECIMAL(38,2)) AS amount, epoch_ms(o.event_time) AS at
+    FROM line_rows l JOIN order_rows o ON l.order_id = o.id
+)
+SELECT s.order_detail_id, s.order_id, s.user_id, s.sku_id, s.amount,
+       e.line_id AS touch_line_id, e.evid AS touch_evid, e.mid AS touch_mid, e.ts AS touch_ts
+FROM sold s LEFT JOIN event_logs e
+  ON e.uid = s.user_id AND e.itemid = s.sku_id AND e.ts BETWEEN s.at - 7 * 86400000 AND s.at
+ AND e.evid IN ('clickItem', 'addCart', 'addFavor', 'coupon')
+QUALIFY row_number() OVER (PARTITION BY s.order_detail_id ORDER BY e.ts DESC NULLS LAST, e.line_id DESC) = 1
+"""
+
+PURCHASE_FUNNEL_DAILY_SQL = _with(APP_LOG_CTES, CDC_CTES) + """
+, clicks AS (SELECT DISTINCT log_date, uid FROM event_logs WHERE evid = 'clickItem'),
+carts AS (SELECT DISTINCT log_date, uid FROM event_logs WHERE evid = 'addCart'),
+buyers AS (SELECT DISTINCT create_date AS log_date, user_id AS uid FROM order_table)
+SELECT a.log_date, count(*) AS active, count(c.uid) AS clicked, count(k.uid) AS carted, count(b.uid) AS ordered
+FROM (SELECT DISTINCT log_date, uid FROM all_logs WHERE uid IS NOT NULL) a
+LEFT JOIN clicks c ON a.log_date = c.log_date AND a.uid = c.uid
+LEFT JOIN carts k ON c.log_date = k.log_date AND c.uid = k.uid
+LEFT JOIN buyers b ON k.log_date = b.log_date AND k.uid = b.uid
+GROUP BY a.log_date
+"""
+
+ALERT_WINDOW_HISTORY_SQL = _with(APP_LOG_CTES) + """
+, spread AS (
+    SELECT mid, uid, evid, CAST((floor(ts / 5000) - k) * 5000 AS BIGINT) AS w_start
+    FROM event_logs, (SELECT unnest(range(0, 6)) AS k) ks
+)
+SELECT mid, make_timestamp(w_start * 1000) AS window_start, make_timestamp((w_start + 30000) * 1000) AS window_end,
+       count(*) AS events, count(*) FILTER (WHERE evid = 'coupon') AS claims,
+       CAST(count(DISTINCT uid) FILTER (WHERE evid = 'coupon') AS INTEGER) AS n_accounts,
+       count(*) FILTER (WHERE evid = 'clickItem') AS clicks,
+       count(DISTINCT uid) FILTER (WHERE evid = 'coupon') >= 3 AND count(*) FILTER (WHERE evid = 'clickItem') = 0 AS alerts
+FROM spread GROUP BY mid, w_start
+"""
+
 # Query name -> reference SQL, for every query with an exact answer.
 REFERENCE_SQL = {
     "startup_logs": STARTUP_LOGS_SQL,
@@ -707,4 +794,10 @@ REFERENCE_SQL = {
     "sale_search": SALE_SEARCH_SQL,
     "hit_age_counts": HIT_AGE_COUNTS_SQL,
     "hit_gender_counts": HIT_GENDER_COUNTS_SQL,
+    "search_term_report": SEARCH_TERM_REPORT_SQL,
+    "order_lifecycle": ORDER_LIFECYCLE_SQL,
+    "items_bought_together": ITEMS_BOUGHT_TOGETHER_SQL,
+    "sale_attribution": SALE_ATTRIBUTION_SQL,
+    "purchase_funnel_daily": PURCHASE_FUNNEL_DAILY_SQL,
+    "alert_window_history": ALERT_WINDOW_HISTORY_SQL,
 }
