@@ -228,7 +228,7 @@ def assign_sessions(
 
 def device_sessions(logs: DataFrame, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
     """Sessions of each device split by more than ``gap_ms`` of silence (may cross midnight)."""
-    with_sessions = assign_sessions(logs, gap_ms, bucket_ms=6 * 3_600_000)
+    with_sessions = assign_sessions(logs, gap_ms, bucket_ms=600_000)
     return with_sessions.groupBy("mid", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("logs"),

@@ -9,7 +9,7 @@ with no cap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.session import checkpoint_root
@@ -67,35 +67,31 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float =
     rank over all pages.  ``rank(p) = (1 - damping) / P + damping * incoming``,
     and the ranks sum to 1.  Iterates until the largest change is below
     ``tolerance``.
+
+    The part that every page gets alike (teleports, and rank of pages without
+    moves out) only scales the result.  It is held at 1 during the steps, which
+    then need no total over all pages, and the ranks are scaled once at the end.
     """
-    spark = transitions.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(transitions.sparkSession)
     moves = transitions.select(F.col("pgid").alias("src"), F.col("npgid").alias("dst"), "transitions")
     out_total = moves.groupBy("src").agg(F.sum("transitions").alias("_out"))
     weights = moves.join(out_total, "src").select(
         "src", "dst", (F.col("transitions") / F.col("_out")).alias("w")
     ).checkpoint()
     pages = moves.select(F.col("src").alias("page")).union(moves.select(F.col("dst").alias("page"))).distinct()
-    n_pages = F.count(F.lit(1)).over(Window.partitionBy())
-    ranks = pages.select("page", (F.lit(1.0) / n_pages).alias("rank")).checkpoint()
-    everyone = Window.partitionBy()
-    step = 0
+    ranks = pages.select("page", F.lit(1 / (1 - damping)).alias("rank")).checkpoint()
     while True:
         previous = ranks
         for _ in range(checkpoint_every):
-            contrib = weights.join(ranks, weights["src"] == ranks["page"]).groupBy("dst").agg(
+            inflow = weights.join(ranks, weights["src"] == ranks["page"]).groupBy("dst").agg(
                 F.sum(F.col("rank") * F.col("w")).alias("inflow")
             )
-            joined = ranks.select("page").join(contrib, ranks["page"] == contrib["dst"], "left").select(
-                "page", F.coalesce("inflow", F.lit(0.0)).alias("inflow")
+            ranks = ranks.select("page").join(inflow, ranks["page"] == inflow["dst"], "left").select(
+                "page", (1 + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")
             )
-            # Mass not passed along a move (from pages without moves out) is spread evenly, with the teleport.
-            spread = (F.lit(1.0) - F.lit(damping) * F.sum("inflow").over(everyone)) / F.count(F.lit(1)).over(everyone)
-            ranks = joined.select("page", (F.lit(damping) * F.col("inflow") + spread).alias("rank"))
-            step += 1
         ranks = ranks.checkpoint()
-        moved = ranks.alias("n").join(previous.alias("o"), "page").agg(
-            F.max(F.abs(F.col("n.rank") - F.col("o.rank")))
-        ).first()[0]
-        if moved is None or moved < tolerance:
-            return ranks
+        moved, total = ranks.alias("n").join(previous.alias("o"), "page").agg(
+            F.max(F.abs(F.col("n.rank") - F.col("o.rank"))), F.sum("n.rank")
+        ).first()
+        if moved is None or moved < tolerance * total:
+            return ranks.select("page", (F.col("rank") / F.lit(total)).alias("rank"))

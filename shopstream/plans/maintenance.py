@@ -22,7 +22,7 @@ STREAM_TABLES = {
     "users": (["id"], lambda: ["seq", "row_pos"], "bucket"),
     "sale_rows": (["topic", "id"], lambda: ["seq", "row_pos"], "topic"),
     "gmv_by_minute": (["id"], lambda: ["seq", "row_pos"], "bucket"),
-    "action_rate": (["window_start", "evid"], lambda: [], "day"),
+    "action_rate": (["window_start", "evid", "mid"], lambda: [], "day"),
 }
 
 

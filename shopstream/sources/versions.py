@@ -8,8 +8,7 @@ greatest ``order`` over all versions (ties: the later version).  A filter on
 the partition column is a filter on a key, so it is pushed below that
 aggregation and prunes partitions.
 
-``compact_versions`` folds the versions of some partitions into one, so reads
-stay cheap; it stages the folded rows before replacing the partitions.
+``compact_versions`` folds all versions into one, so reads stay cheap.
 """
 
 from __future__ import annotations
@@ -47,21 +46,11 @@ def compact_versions(spark: SparkSession, path: str, keys: list[str], order: lis
 
     ``version`` must be the largest version written so far (the stream's last
     committed batch id): it keeps every folded row ahead of older versions and
-    behind every later batch.  The folded rows are
-    staged first, then each partition folder is replaced by them.
+    behind every later batch.  The folded rows are staged beside the table,
+    which they then replace in one job.
     """
-    current = read_versions(spark, path, keys, order)
-    staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    current.write.parquet(staging)
+    staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex}"
+    read_versions(spark, path, keys, order).write.parquet(staging)
     folded = spark.read.parquet(staging).withColumn(VERSION, F.lit(int(version)).cast("long"))
-    # Whole partition folders are replaced: the overwrite is static within each written partition.
-    for row in folded.select(partition_col).distinct().collect():
-        value = row[0]
-        part = folded.where(F.col(partition_col) == F.lit(value)).drop(partition_col)
-        (
-            part.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(VERSION)
-            .parquet(f"{path.rstrip('/')}/{partition_col}={value}")
-        )
+    folded.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col, VERSION).parquet(path)
     _remove_own_staging(spark, staging)

@@ -480,7 +480,11 @@ def read_live_gmv_by_minute(spark: SparkSession, out_path: str) -> DataFrame:
 
 def start_live_action_rate(lines: DataFrame, out_path: str, checkpoint: str, lateness: str = LOG_LATENESS,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Per minute and user action: distinct events and exact distinct devices."""
+    """Count the distinct events of every minute, user action and device for :func:`read_live_action_rate`.
+
+    Each device has a state row and a stored row of its own, so a busy minute
+    spreads over all tasks.
+    """
     events = (
         applogs.classify_app_logs(lines)
         .where((F.col("kind") == "event") & F.col("evid").isNotNull())
@@ -488,18 +492,17 @@ def start_live_action_rate(lines: DataFrame, out_path: str, checkpoint: str, lat
         .withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["line_id"])
     )
-    per_minute = events.groupBy(F.window("event_time", "1 minute").alias("w"), "evid").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.size(F.collect_set("mid")).cast("long").alias("devices"),
-    ).select(F.col("w.start").alias("window_start"), "evid", "events", "devices")
+    per_device = events.groupBy(F.window("event_time", "1 minute").alias("w"), "evid", "mid").agg(
+        F.count(F.lit(1)).alias("events")
+    ).select(F.col("w.start").alias("window_start"), "evid", "mid", "events")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", F.to_date(F.col("window_start")))
-        append_version(rows, out_path, "day", batch_id)
+        append_version(batch.withColumn("day", F.to_date("window_start")), out_path, "day", batch_id)
 
-    return _start(per_minute, "live_action_rate", checkpoint, handle, trigger, output_mode="update")
+    return _start(per_device, "live_action_rate", checkpoint, handle, trigger, output_mode="update")
 
 
-def read_live_counters(spark: SparkSession, out_path: str, columns: list[str], keys: list[str]) -> DataFrame:
-    """A live counter table in its published columns: the latest value written for each window key."""
-    return read_versions(spark, out_path, keys, []).select(*columns)
+def read_live_action_rate(spark: SparkSession, out_path: str) -> DataFrame:
+    """Per minute and user action: distinct events and exact distinct devices."""
+    current = read_versions(spark, out_path, ["window_start", "evid", "mid"], [])
+    return current.groupBy("window_start", "evid").agg(F.sum("events").alias("events"), F.count(F.lit(1)).alias("devices"))
