@@ -178,9 +178,15 @@ def test_items_used_in_turn(spark):
     rows = [("a", "x", 1, 1), ("a", "y", 2, 2), ("a", None, 3, 3), ("a", "y", 4, 4), ("a", "z", 5, 5), ("b", "x", 1, 6),
             ("b", "y", 2, 7), ("b", "w", hour, 8)]  # w comes an hour later
     events = spark.createDataFrame(rows, "mid string, itemid string, ts long, line_id long")
-    pairs = lambda n: sorted(map(tuple, models.items_used_in_turn(events, n).collect()))
-    assert pairs(50) == [("x", "y"), ("y", "x"), ("y", "z"), ("z", "y")]
-    assert pairs(1) == [("x", "y"), ("y", "x"), ("z", "y")]
+    pairs = sorted(map(tuple, models.items_used_in_turn(events).collect()))
+    assert pairs == [("x", "y"), ("y", "x"), ("y", "z"), ("z", "y")]
+
+
+def test_every_neighbour_of_a_popular_item_counts(spark):
+    rows = [(f"d{i}", item, at, 2 * i + at) for i in range(120) for at, item in enumerate(("hub", f"p{i}"))]
+    events = spark.createDataFrame(rows, "mid string, itemid string, ts long, line_id long")
+    pairs = models.items_used_in_turn(events)
+    assert {r.other for r in pairs.where("itemid = 'hub'").collect()} == {f"p{i}" for i in range(120)}
 
 
 def test_device_sessions_reference(spark, data_root):
