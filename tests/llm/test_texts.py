@@ -89,6 +89,27 @@ def test_personal_data_kinds():
     assert personal_data.luhn("79927398713") and not personal_data.luhn("79927398710")
 
 
+@pytest.mark.parametrize("text, value", [  # Made-up numbers and credentials; the IBANs are the usual examples.
+    ("IBAN: DE89 3704 0044 0532 0130 00", "DE89 3704 0044 0532 0130 00"),
+    ("account number GB82-WEST-1234-5698-7654-32, thanks", "GB82-WEST-1234-5698-7654-32"),
+    ("IBAN DE89370400440532013000 and more", "DE89370400440532013000"),
+    ("IBAN: DE89 3704 0044 0532 0130 01", None),
+    ("IBAN: DE89 3704 0044 0532 0130", None),
+    ("SSN: 123 45 6789", "123 45 6789"),
+    ("account number: 1234 5678 90", "1234 5678 90"),
+    ("account 12345678 3.5 percent", "12345678"),
+    ("passport: AB 1234567", "AB 1234567"),
+    ("account no12345", "no12345"),
+    ("password: S3cret!pass", "S3cret!pass"),
+    ('{"password": "my 1st, word", "user": 1}', "my 1st, word"),
+    ("{'token':12345678,'user':'b'}", "12345678"),
+    ("secret token=ab12!cd34.", "ab12!cd34"),
+])
+def test_announced_values_are_whole(text, value):
+    found = [text[a:b] for a, kind, b in personal_data.find_spans(text) if kind == "account"]
+    assert found == [value] * (value is not None)
+
+
 def test_addresses_with_very_long_numbers():
     zeros = "0" * 5000
     assert [s[:2] for s in personal_data.find_spans(f"{zeros}1.2.3.{zeros}")] == [(0, "ip")]
