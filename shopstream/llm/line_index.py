@@ -102,7 +102,7 @@ def with_block(docs: DataFrame, blocks: int) -> DataFrame:
 
 
 def lines_by_block(docs: DataFrame, blocks: int) -> DataFrame:
-    """(block, line, n): how many documents of a block have the line; a pair may come in several rows."""
+    """(block, line, n): how many documents of a block have the line, one row for each pair."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +115,8 @@ def lines_by_block(docs: DataFrame, blocks: int) -> DataFrame:
                                    pa.array(seen.values(), pa.int64())], ["block", "line", "n"])
 
     texts = with_block(docs, blocks).select("block", F.col("doc.text").cast("binary").alias("text"))
-    return texts.mapInArrow(count, "block int, line bigint, n bigint")
+    counted = texts.mapInArrow(count, "block int, line bigint, n bigint")
+    return counted.groupBy("block", "line").agg(F.sum("n").alias("n"))
 
 
 def build_line_index(lines: DataFrame, shards: int) -> DataFrame:

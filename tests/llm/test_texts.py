@@ -244,6 +244,12 @@ def test_frequent_lines(spark, docs):
     assert line_index.drop_frequent_lines(docs).columns == [*docs.columns, "n_lines", "n_dropped"]
 
 
+def test_a_block_counts_each_line_once(spark):
+    same = spark.range(0, 60, 1, 6).selectExpr("id AS doc_id", "'shared line' AS text")
+    rows = line_index.lines_by_block(same, 2).collect()
+    assert sorted(r.block for r in rows) == [0, 1] and sum(r.n for r in rows) == 60
+
+
 def test_line_index_finds_all_keys_and_no_others():
     import numpy as np
     rng = np.random.default_rng(3)
