@@ -1,5 +1,6 @@
 """Helpers shared by the text operators: Arrow columns computed per text, and tables stored between jobs."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -34,6 +35,13 @@ def by_size(texts: Iterable, size: int) -> Iterator[list]:
         yield batch
 
 
+def pieces(text: bytes, word: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """A text in pieces of about ``size`` bytes, none of which ends inside a run of the character class ``word``."""
+    if len(text) <= size:
+        return iter([text])
+    return (m.group() for m in re.finditer(rb"(?s).{1,%d}%s*" % (size, word), text))
+
+
 def add_per_text(docs: DataFrame, fields: dict[str, str], rows: Callable[[Iterable], Iterable[tuple]],
                  text: str = "text", as_bytes: bool = False) -> DataFrame:
     """Add the columns ``fields`` (name to type), computed from each text in Arrow batches.

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import attention, line_index, line_rules, personal_data, simhash, token_counts, toxicity, tree_bpe, warc, winnowing
+from shopstream.llm import attention, importance, line_index, line_rules, personal_data, simhash, token_counts, toxicity, tree_bpe, warc, winnowing
 from shopstream.llm.frames import stored
 from shopstream.session import new_run_dir
 
@@ -109,3 +109,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "r.doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"),
         F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its place in a draw of five in a hundred."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    gains = importance.bucket_gains(docs, table(spark, data_dir, "benchmark"))
+    weighed = stored(importance.weigh(docs, gains).drop("text"), "weighed")
+    return importance.draw(weighed).select("doc_id", "n_features", "weight", "score", "rank")
