@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import attention, importance, line_index, line_rules, personal_data, simhash, token_counts, toxicity, tree_bpe, warc, winnowing
+from shopstream.llm import attention, importance, line_index, line_rules, personal_data, set_join, simhash, token_counts, toxicity, tree_bpe, warc, winnowing
 from shopstream.llm.frames import stored
 from shopstream.session import new_run_dir
 
@@ -117,3 +117,8 @@ def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     gains = importance.bucket_gains(docs, table(spark, data_dir, "benchmark"))
     weighed = stored(importance.weigh(docs, gains).drop("text"), "weighed")
     return importance.draw(weighed).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_alike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document whose word shingles are nearly those of others."""
+    return set_join.similar_documents(table(spark, data_dir, "documents").select("doc_id", "text"))
