@@ -86,8 +86,8 @@ def order_rejects(routed: DataFrame) -> DataFrame:
     )
 
 
-def order_line_rows(routed: DataFrame) -> DataFrame:
-    """Typed order lines, one per id; lines whose order never appears are kept."""
+def latest_order_lines(routed: DataFrame) -> DataFrame:
+    """Per line id the row with the largest (seq, row_pos), typed, with that position."""
     a = F.col("after")
     parsed = routed.where(F.col("topic") == "order_detail").select(
         a["id"].alias("id"),
@@ -100,7 +100,12 @@ def order_line_rows(routed: DataFrame) -> DataFrame:
         "seq",
         "row_pos",
     )
-    return _latest_by_id(parsed).select(*LINE_ROW_COLUMNS)
+    return _latest_by_id(parsed)
+
+
+def order_line_rows(routed: DataFrame) -> DataFrame:
+    """Typed order lines, one per id; lines whose order never appears are kept."""
+    return latest_order_lines(routed).select(*LINE_ROW_COLUMNS)
 
 
 def order_table(orders: DataFrame, carry: list[str] | None = None) -> DataFrame:

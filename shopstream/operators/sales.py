@@ -46,9 +46,14 @@ def user_changes(routed: DataFrame) -> DataFrame:
     ).where(F.col("id").isNotNull())
 
 
+def latest_users(routed: DataFrame) -> DataFrame:
+    """Per user the row with the largest (seq, row_pos), with that position; deletes ignored."""
+    return latest_per_key(user_changes(routed), ["id"], ["seq", "row_pos"])
+
+
 def user_dimension(routed: DataFrame) -> DataFrame:
-    """Current user dimension: per id the row with the largest (seq, row_pos); deletes ignored."""
-    return latest_per_key(user_changes(routed), ["id"], ["seq", "row_pos"]).select(*USER_COLUMNS)
+    """Current user dimension, one row per id."""
+    return latest_users(routed).select(*USER_COLUMNS)
 
 
 def user_dimension_history(routed: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ raw tables are read from ``data_dir`` (see :mod:`shopstream.sources.tables`).
 Jobs that maintain a stored table (``*_build``, ``*_backfill``, ``log_ingest``,
 ``cdc_split``) write it under ``warehouse`` -- by default a new folder under
 the session's shared checkpoint root -- and return the stored rows read back,
-so the result shows what a reader of the table sees.  Writes are keyed upserts
-or partition overwrites, so running a job again leaves its table unchanged.
+so the result shows what a reader of the table sees.  Running a job again leaves
+its table unchanged; with another part of the feed, the table becomes what both
+parts together give (see :mod:`shopstream.plans.tables`).
 """
 
 from __future__ import annotations
@@ -30,16 +31,16 @@ from shopstream.operators import (
     search,
     sketches,
 )
+from shopstream.plans import tables
 from shopstream.session import new_run_dir
 from shopstream.sources import (
     archive_json_lines,
-    overwrite_partitions,
     publish_topics,
     read_table,
     spread_small_scan,
-    upsert_partitioned,
     write_keyed_table,
 )
+from shopstream.sources.snapshots import replace_partitions
 
 DEFAULT_DATE = reports.DEFAULT_DATE
 DEFAULT_AS_OF = sales.DEFAULT_AS_OF
@@ -52,12 +53,7 @@ def _warehouse(spark: SparkSession, warehouse: str | None, label: str) -> str:
 
 
 def _read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    stored = spark.read.parquet(path)
-    nested = (T.ArrayType, T.MapType, T.StructType)
-    return stored.select(
-        *[F.col(f.name) if isinstance(f.dataType, nested) else F.col(f.name).cast(f.dataType).alias(f.name)
-          for f in schema.fields]
-    )
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 # -- shared inputs ------------------------------------------------------------
@@ -163,7 +159,7 @@ def log_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None)
         write_keyed_table(quarantine, f"{root}/quarantine")
     finally:
         rows.unpersist()
-    stored = spark.read.parquet(f"{root}/topics")
+    stored = spark.read.schema("line_id long, ts long, log_date date, value string, topic string").parquet(f"{root}/topics")
     return stored.select(
         "line_id", "topic", "ts", F.col("log_date").cast("date").alias("log_date"), F.col("value").alias("stamped")
     )
@@ -184,19 +180,11 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dau_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Maintain the daily-active-device table (partitioned by log_date, keyed by (log_date, mid))."""
-    root = _warehouse(spark, warehouse, "dau")
     logs = applogs.distinct_logs(_lines(spark, data_dir)).persist()
     try:
-        write_keyed_table(logs.where(F.col("kind") == "reject").select(*applogs.REJECT_COLUMNS), f"{root}/log_rejects")
-        startups = logs.where(F.col("kind") == "startup").select(*applogs.STARTUP_COLUMNS)
-        dau = activity.first_per_device_day(startups)
-        upsert_partitioned(
-            spark, dau, f"{root}/dau", keys=["log_date", "mid"], partition_col="log_date",
-            order=[-F.col("ts"), -F.col("line_id")],
-        )
+        return tables.store_devices(spark, logs, _warehouse(spark, warehouse, "dau")).read(spark)
     finally:
         logs.unpersist()
-    return _read_back(spark, f"{root}/dau", dau.schema)
 
 
 def first_start_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,12 +260,9 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coupon_alert_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Maintain the alert table: one alert per device and minute, upserted by alert_id into dt partitions."""
-    root = _warehouse(spark, warehouse, "alerts")
-    rows = _alerts(spark, data_dir)
-    upsert_partitioned(spark, rows, f"{root}/coupon_alert", keys=["alert_id"], partition_col="dt", order=["ts"],
-                       keys_move=False)
-    return _read_back(spark, f"{root}/coupon_alert", rows.schema)
+    """Maintain the alert table: one alert per device and minute, partitioned by dt; alerts that no longer hold are removed."""
+    logs = applogs.distinct_logs(_lines(spark, data_dir))
+    return tables.store_alerts(spark, logs, _warehouse(spark, warehouse, "alerts")).read(spark)
 
 
 def alert_window_history(spark: SparkSession, data_dir: str, warehouse: str | None = None,
@@ -315,8 +300,9 @@ def cdc_split(spark: SparkSession, data_dir: str, warehouse: str | None = None)
     """Route the change feed into order, order-line and user topics; returns the routed rows."""
     root = _warehouse(spark, warehouse, "cdc-split")
     routed = _routed(spark, data_dir)
-    publish_topics(cdc.topic_records(routed), f"{root}/topics")
-    stored = spark.read.parquet(f"{root}/topics")
+    records = cdc.topic_records(routed)
+    publish_topics(records, f"{root}/topics")
+    stored = spark.read.schema(records.schema).parquet(f"{root}/topics")
     return stored.select(
         "seq", "row_pos", "topic", "arrival_time",
         F.from_json("value", "map<string,string>").alias("after"),
@@ -372,17 +358,12 @@ def order_table_build(spark: SparkSession, data_dir: str, warehouse: str | None
     A stored order gives way only to a later row of the change feed.  One whose
     latest row has no readable time is stored without a date, which readers leave out.
     """
-    root = _warehouse(spark, warehouse, "orders")
-    parsed = orders.order_rows_with_rejects(_routed(spark, data_dir)).persist()
+    routed = _routed(spark, data_dir).persist()
     try:
-        rejected = parsed.where(F.col("reject_reason").isNotNull()).select("reject_reason", *orders.ORDER_ROW_COLUMNS)
-        write_keyed_table(rejected, f"{root}/order_rejects")
-        position = ["seq", "row_pos"]
-        table = orders.order_table(parsed.where(F.col("id").isNotNull()), carry=position)
-        upsert_partitioned(spark, table, f"{root}/orders", keys=["id"], partition_col="create_date", order=position)
+        stored = tables.store_orders(spark, routed, _warehouse(spark, warehouse, "orders")).read(spark)
     finally:
-        parsed.unpersist()
-    return _read_back(spark, f"{root}/orders", table.drop(*position).schema).where(F.col("create_date").isNotNull())
+        routed.unpersist()
+    return stored.where(F.col("create_date").isNotNull()).select(*orders.ORDER_TABLE_COLUMNS)
 
 
 def gmv_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,11 +434,9 @@ def approx_distinct_buyers_per_sku(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def user_dimension_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Write the current user dimension (latest change per user) as a table keyed by id."""
-    root = _warehouse(spark, warehouse, "users")
-    users = _users(spark, data_dir)
-    write_keyed_table(users, f"{root}/user_dim")
-    return _read_back(spark, f"{root}/user_dim", users.schema)
+    """Maintain the user dimension: the latest change per user, keyed by id."""
+    stored = tables.store_users(spark, _routed(spark, data_dir), _warehouse(spark, warehouse, "users"))
+    return stored.read(spark).select(*sales.USER_COLUMNS)
 
 
 def user_dimension_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -470,20 +449,19 @@ def user_dimension_history(spark: SparkSession, data_dir: str, warehouse: str |
 
 def sale_detail_build(spark: SparkSession, data_dir: str, warehouse: str | None = None,
                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Maintain the wide sale table (lines within 100 s of their orders), upserted by line id."""
-    root = _warehouse(spark, warehouse, "sales")
-    rows = _sales(spark, data_dir, sales.DEFAULT_TOLERANCE_S, as_of)
-    upsert_partitioned(spark, rows, f"{root}/sale_detail", keys=["order_detail_id"], partition_col="dt")
-    return _read_back(spark, f"{root}/sale_detail", rows.schema)
+    """Maintain the wide sale table (lines within 100 s of their orders), from the latest rows of lines, orders and buyers."""
+    routed = _routed(spark, data_dir).persist()
+    try:
+        return tables.store_sales(spark, routed, _warehouse(spark, warehouse, "sales"), as_of).read(spark)
+    finally:
+        routed.unpersist()
 
 
 def sale_detail_backfill(spark: SparkSession, data_dir: str, warehouse: str | None = None,
                          as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild sale details with no arrival bound, overwriting the dt partitions it touches."""
-    root = _warehouse(spark, warehouse, "sales-backfill")
-    rows = _sales(spark, data_dir, None, as_of)
-    overwrite_partitions(rows, f"{root}/sale_detail", "dt")
-    return _read_back(spark, f"{root}/sale_detail", rows.schema)
+    """Rebuild sale details with no arrival bound, replacing the days it has sales for."""
+    path = f"{_warehouse(spark, warehouse, 'sales-backfill')}/sale_detail"
+    return replace_partitions(spark, path, _sales(spark, data_dir, None, as_of), "dt").read(spark)
 
 
 def sales_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
