@@ -94,6 +94,41 @@ def hourly_series_map(dau: DataFrame, first_seen: DataFrame, orders: DataFrame)
     )
 
 
+def dashboard_responses(dau: DataFrame, first_seen: DataFrame, orders: DataFrame) -> DataFrame:
+    """The dashboard's answers for every day as JSON text: (path, id, day, response).
+
+    ``realtime-total`` lists the day's headline figures; ``realtime-hours`` holds,
+    for one figure, its value by hour on the day and on the day before.  Counts
+    are whole numbers, amounts have two decimals, and what is null is left out.
+    """
+    one = F.count(F.lit(1))
+    hourly = lambda rows, metric, day, hour, value: rows.where(F.col(day).isNotNull()).groupBy(
+        F.lit(metric).alias("id"), F.col(day).alias("day"), F.col(hour).alias("hour")).agg(value.cast("decimal(38,2)").alias("value"))
+    parts = (hourly(dau, "dau", "log_date", "log_hour", one)
+             .unionByName(hourly(first_seen, "new_mid", "first_date", "first_hour", one))
+             .unionByName(hourly(orders, "order_amount", "create_date", "create_hour", exact_sum("total_amount"))))
+    plain = lambda value: F.when(F.col("id") == "order_amount", value.cast("string")).otherwise(value.cast("long").cast("string"))
+    pair = F.concat(F.lit('"'), "hour", F.lit('":'), plain(F.col("value")))  # null if the value is
+    series = parts.groupBy("id", "day").agg(
+        F.concat(F.lit("{"), F.array_join(F.array_sort(F.collect_list(pair)), ","), F.lit("}")).alias("series"),
+        plain(F.sum("value")).alias("total"))
+
+    metrics = F.array(*[F.struct(F.lit(key).alias("id"), F.lit(name).alias("name")) for key, name in TOTAL_NAMES.items()])
+    days = parts.where(F.col("id") != "new_mid").select("day").distinct()
+    grid = days.select("day", F.posexplode(metrics).alias("place", "metric")).select("day", "place", "metric.*")
+    today = grid.join(series, ["id", "day"], "left")
+    before = series.select("id", F.date_add("day", 1).alias("day"), F.col("series").alias("before"))
+    hours = today.join(before, ["id", "day"], "left").select(
+        F.lit("realtime-hours").alias("path"), "id", "day",
+        F.concat(F.lit('{"today":'), F.coalesce("series", F.lit("{}")), F.lit(',"yesterday":'), F.coalesce("before", F.lit("{}")), F.lit("}")).alias("response"))
+    total = F.coalesce("total", F.when(F.col("id") != "order_amount", F.lit("0")))
+    item = F.concat(F.lit('{"id":"'), "id", F.lit('","name":"'), "name", F.lit('"'), F.coalesce(F.concat(F.lit(',"value":'), total), F.lit("")), F.lit("}"))
+    totals = today.groupBy("day").agg(F.array_sort(F.collect_list(F.struct("place", item.alias("item")))).alias("items")).select(
+        F.lit("realtime-total").alias("path"), F.lit("").alias("id"), "day",
+        F.concat(F.lit("["), F.array_join("items.item", ","), F.lit("]")).alias("response"))
+    return totals.unionByName(hours)
+
+
 def hourly_metric_comparison(dau: DataFrame, first_seen: DataFrame, orders: DataFrame, metric: str,
                              date: str = DEFAULT_DATE) -> DataFrame:
     """The hourly comparison of one dashboard metric: ``dau``, ``new_mid`` or ``order_amount``."""

@@ -31,7 +31,7 @@ from shopstream.operators import (
     search,
     sketches,
 )
-from shopstream.plans import tables
+from shopstream.plans import serving, tables
 from shopstream.session import new_run_dir
 from shopstream.sources import (
     archive_json_lines,
@@ -512,6 +512,14 @@ def hourly_series_map(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dashboard_responses(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the dashboard's answers for every day as JSON documents that a web service can hand out."""
+    startups = _startups(spark, data_dir)
+    answers = reports.dashboard_responses(
+        activity.first_per_device_day(startups), activity.first_seen_devices(startups), _order_table(spark, data_dir))
+    return serving.publish_responses(answers, f"{_warehouse(spark, warehouse, 'dashboard')}/responses")
+
+
 # -- search -------------------------------------------------------------------
 
 
@@ -520,6 +528,11 @@ def search_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_request_batch(read_table(spark, data_dir, "search_requests"), _sales(spark, data_dir))
 
 
+def search_best_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The most relevant sale lines of every logged product search; rare words count more."""
+    return search.best_matches(read_table(spark, data_dir, "search_requests"), _sales(spark, data_dir), k)
+
+
 def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What shoppers search for, and which words find no sales."""
     return search.search_term_report(read_table(spark, data_dir, "search_requests"), _sales(spark, data_dir))

@@ -660,6 +660,65 @@ SELECT terms, count(*) AS searches, count(*) FILTER (WHERE total = 0) AS no_hit_
 FROM asked JOIN answers USING (request_id) GROUP BY terms
 """
 
+SEARCH_BEST_MATCHES_SQL = _with(CDC_CTES, SALE_CTES) + f"""
+, req AS (
+    SELECT request_id, list_distinct(regexp_extract_all(lower(keyword), '{DUCKDB_TOKEN_PATTERN}')) AS q_tokens,
+           CASE WHEN regexp_full_match(query_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(query_date AS DATE) END AS dt
+    FROM search_requests
+),
+named AS (
+    SELECT dt, order_detail_id, sku_name, regexp_extract_all(lower(sku_name), '{DUCKDB_TOKEN_PATTERN}') AS words
+    FROM sale_detail WHERE len(regexp_extract_all(lower(sku_name), '{DUCKDB_TOKEN_PATTERN}')) > 0
+),
+days AS (SELECT dt, count(*) AS total, avg(len(words)) AS mean FROM named GROUP BY dt),
+words AS (
+    SELECT dt, order_detail_id, word, count(*) AS f
+    FROM (SELECT dt, order_detail_id, unnest(words) AS word FROM named) GROUP BY ALL
+),
+held AS (SELECT dt, word, count(*) AS n FROM words GROUP BY ALL),
+terms AS (
+    SELECT r.request_id, w.dt, w.order_detail_id,
+           ln(1 + (d.total - h.n + 0.5) / (h.n + 0.5)) * 2.2 * w.f / (w.f + 1.2 * (0.25 + 0.75 * len(l.words) / d.mean)) AS gain
+    FROM (SELECT request_id, dt, q_tokens, unnest(q_tokens) AS word FROM req) r
+    JOIN words w USING (dt, word) JOIN held h USING (dt, word) JOIN days d USING (dt)
+    JOIN named l ON l.order_detail_id = w.order_detail_id AND list_has_all(l.words, r.q_tokens)
+),
+scored AS (SELECT request_id, order_detail_id, round(sum(gain), 9) AS score FROM terms GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, order_detail_id) AS rank FROM scored)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, order_detail_id, sku_name, score
+FROM ranked JOIN named USING (order_detail_id) WHERE rank <= 10
+"""
+
+DASHBOARD_RESPONSES_SQL = _with(APP_LOG_CTES, CDC_CTES) + """
+, figures AS (
+    SELECT 'dau' AS id, log_date AS day, log_hour AS hour, CAST(count(*) AS VARCHAR) AS value, CAST(count(*) AS DECIMAL(38,2)) AS n FROM dau GROUP BY 2, 3
+    UNION ALL
+    SELECT 'new_mid', first_date, first_hour, CAST(count(*) AS VARCHAR), count(*) FROM first_seen GROUP BY 2, 3
+    UNION ALL
+    SELECT 'order_amount', create_date, create_hour, CAST(sum(total_amount) AS VARCHAR), sum(total_amount) FROM order_table GROUP BY 2, 3
+),
+series AS (
+    SELECT id, day, sum(n) AS total,
+           '{' || COALESCE(string_agg('"' || hour || '":' || value, ',' ORDER BY hour) FILTER (WHERE value IS NOT NULL), '') || '}' AS hours
+    FROM figures GROUP BY 1, 2
+),
+grid AS (
+    SELECT day, m.* FROM (SELECT DISTINCT day FROM figures WHERE id <> 'new_mid'),
+         (VALUES (1, 'dau', '日活跃数'), (2, 'new_mid', '新增设备'), (3, 'order_amount', '订单总额')) m(place, id, name)
+),
+answers AS (
+    SELECT g.*, t.hours AS today, y.hours AS yesterday,
+           CASE WHEN g.id = 'order_amount' THEN CAST(t.total AS VARCHAR) ELSE CAST(CAST(COALESCE(t.total, 0) AS BIGINT) AS VARCHAR) END AS total
+    FROM grid g LEFT JOIN series t ON t.id = g.id AND t.day = g.day LEFT JOIN series y ON y.id = g.id AND y.day = g.day - 1
+)
+SELECT 'realtime-hours' AS path, id, day, '{"today":' || COALESCE(today, '{}') || ',"yesterday":' || COALESCE(yesterday, '{}') || '}' AS response
+FROM answers
+UNION ALL
+SELECT 'realtime-total', '', day,
+       '[' || string_agg('{"id":"' || id || '","name":"' || name || '"' || COALESCE(',"value":' || total, '') || '}', ',' ORDER BY place) || ']'
+FROM answers GROUP BY day
+"""
+
 # -- orders and app use ---------------------------------------------------------
 
 ORDER_LIFECYCLE_SQL = f"""
@@ -740,6 +799,8 @@ FROM spread GROUP BY mid, w_start
 
 # Query name -> reference SQL, for every query with an exact answer.
 REFERENCE_SQL = {
+    "search_best_matches": SEARCH_BEST_MATCHES_SQL,
+    "dashboard_responses": DASHBOARD_RESPONSES_SQL,
     "startup_logs": STARTUP_LOGS_SQL,
     "event_logs": EVENT_LOGS_SQL,
     "log_rejects": LOG_REJECTS_SQL,
