@@ -39,6 +39,8 @@ CELLS = 1 << 22
 CELL_BLOCK = 1 << 14
 #: Partial counts that one task adds up.
 FAN_IN = 256
+#: Bits that tell which keys more than one set has (8 MB), sent around in 64-bit words.
+KEY_BITS = 1 << 26
 #: Larger sets are always heavy.
 MAX_LIGHT = 24
 #: Sets in a list that still gives pairs, and sets and elements in a block of a longer list.
@@ -92,6 +94,15 @@ def light_boundary(sizes: np.ndarray, list_length: float, percent: int) -> int:
     return min(range(len(sizes)), key=cost)
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """A block of counters in the fewest bytes that hold the largest."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
+
+def unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(counts, f"u{len(memoryview(counts)) // CELL_BLOCK}")
+
+
 def shingle_frequencies(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """(counters of shingles by hash, documents by set size up to ``MAX_LIGHT``) over the column ``text``."""
     width = CELLS + CELL_BLOCK  # the last block holds the set sizes
@@ -106,22 +117,21 @@ def shingle_frequencies(texts: DataFrame, words: int) -> tuple[np.ndarray, np.nd
                     total[CELLS + found.size] += 1
         used = [i for i in range(0, width, CELL_BLOCK) if total[i:i + CELL_BLOCK].any()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int64()), pa.array([total[i:i + CELL_BLOCK].tobytes() for i in used], pa.binary())], ["at", "counts"])
+            [pa.array(used, pa.int64()), pa.array([packed(total[i:i + CELL_BLOCK]) for i in used], pa.binary())], ["at", "counts"])
 
     def add(group: pa.Table) -> pa.Table:
         total = np.zeros(CELL_BLOCK, np.int64)
         for counts in group.column("counts"):
-            total += np.frombuffer(counts.as_buffer(), np.int32)
-        total = np.minimum(total, np.iinfo(np.int32).max).astype(np.int32)
-        return pa.table({"at": group.column("at")[:1], "part": group.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+            total += unpacked(counts.as_buffer())
+        return pa.table({"at": group.column("at")[:1], "part": group.column("part")[:1], "counts": pa.array([packed(total)], pa.binary())})
 
     parts = texts.select(F.col("text").cast("binary")).mapInArrow(count, "at long, counts binary").withColumn("part", F.spark_partition_id())
     for _ in range(2):
         parts = parts.withColumn("part", (F.col("part") / FAN_IN).cast("int")).groupBy("at", "part").applyInArrow(add, "at long, part int, counts binary")
     total = np.zeros(width, np.int64)
     for row in parts.select("at", "counts").toLocalIterator():  # one row per block of counters
-        total[row["at"]:row["at"] + CELL_BLOCK] += np.frombuffer(row["counts"], np.int32)
-    return total[:CELLS].astype(np.int32), total[CELLS:CELLS + MAX_LIGHT + 1]
+        total[row["at"]:row["at"] + CELL_BLOCK] += unpacked(row["counts"])
+    return np.minimum(total[:CELLS], np.iinfo(np.int32).max).astype(np.int32), total[CELLS:CELLS + MAX_LIGHT + 1]
 
 
 def meeting_points(elements: np.ndarray, counts: np.ndarray, light: int, percent: int) -> np.ndarray:
@@ -160,10 +170,10 @@ def links_among(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int
             left = left[~near]
 
 
-def links_in_long_lists(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def links_in_long_lists(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) among the sets of each list, found in tasks that hold two blocks of it at most.
 
-    ``members`` has (key, set_id, blocks), ``sets`` (set_id, elements).
+    ``members`` has (key, set_id, blocks), ``texts`` (set_id, text).
     """
     own = F.pmod(F.xxhash64("set_id", "key"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
@@ -172,11 +182,35 @@ def links_in_long_lists(members: DataFrame, sets: DataFrame, percent: int) -> Da
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group.column("set_id").to_numpy()
-        links = list(links_among([np.frombuffer(e.as_buffer(), np.uint64) for e in group.column("elements")], percent))
+        links = list(links_among([shingle_set(t, words) for t in values(group.column("text"))], percent))
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    return dealt.join(sets, "set_id").groupBy("key", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    return dealt.join(texts, "set_id").groupBy("key", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+
+
+def bit_of(keys: np.ndarray) -> np.ndarray:
+    mixed = keys.view(np.uint64) * FACTOR
+    return (mixed >> np.uint64(32)).astype(np.int64) % KEY_BITS
+
+
+def key_filter(shared: DataFrame) -> np.ndarray:
+    """Bits set for all keys of ``shared``; at most one row per 64 bits reaches the driver."""
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = bit_of(batch.column(0).to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(at >> 6), pa.array(np.left_shift(np.int64(1), at & 63))], ["word", "bits"])
+
+    found = shared.select("key").mapInArrow(rows, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bits = np.zeros(KEY_BITS // 64, np.int64)
+    bits[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return bits
+
+
+def may_be_shared(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """False where no other set has the key."""
+    at = bit_of(keys)
+    return bits[at >> 6] >> (at & 63) & 1 > 0
 
 
 def similar_sets(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -194,12 +228,16 @@ def similar_sets(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
     described = stored(add_per_text(
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), {"set_id": "long", "n_shingles": "long", "keys": "binary"},
         describe, as_bytes=True).drop("text"), "shingle-sets")
-    read_keys = F.arrow_udf(lambda keys: pa.array([np.frombuffer(k.as_buffer(), np.int64) for k in keys], pa.list_(pa.int64())), "array<bigint>")
-    one_each = described.where("n_shingles > 0").dropDuplicates(["set_id"])
-    lists = stored(one_each.select("set_id", "n_shingles", F.explode(read_keys("keys")).alias("key")), "shingle-lists")
-    shared = lists.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("elements")).where("n > 1")
+    one_each = stored(described.where("n_shingles > 0").dropDuplicates(["set_id"]).select("set_id", "n_shingles", "keys"), "shingle-keys")
+    key_rows = lambda keep: F.explode(F.arrow_udf(
+        lambda keys: pa.array([keep(np.frombuffer(k.as_buffer(), np.int64)) for k in keys], pa.list_(pa.int64())), "array<bigint>")("keys"))
+    counted = one_each.select("n_shingles", key_rows(lambda keys: keys).alias("key")).groupBy("key").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("elements")).where("n > 1")
     blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("elements") / BLOCK_ELEMENTS))
-    members = stored(lists.join(shared.select("key", "n", blocks.alias("blocks")), "key"), "shingle-lists-shared")
+    shared = stored(counted.select("key", "n", blocks.alias("blocks")), "shingle-keys-shared")
+    known = docs.sparkSession.sparkContext.broadcast(key_filter(shared))
+    lists = one_each.select("set_id", "n_shingles", key_rows(lambda keys: keys[may_be_shared(keys, known.value)]).alias("key"))
+    members = stored(lists.join(shared, "key"), "shingle-lists")
 
     short = members.where(F.col("n") <= MAX_PAIRED)
     size = lambda side: F.col(f"{side}.n_shingles")
@@ -209,26 +247,28 @@ def similar_sets(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
     long = members.where(F.col("n") > MAX_PAIRED)
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(long.select("set_id")).distinct()
-    texts = described.groupBy("set_id").agg(F.min("text_hash").alias("text_hash")).join(wanted, "set_id")
-    found = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(texts, "text_hash").dropDuplicates(["set_id"])
-    sets = stored(add_per_text(found, {"elements": "binary"}, lambda texts: ((shingle_set(t, words).tobytes(),) for t in texts), as_bytes=True)
-                  .select("set_id", "elements"), "shingle-elements")
-    return described.drop("keys"), stored(links_of_pairs(pairs, sets, percent).union(links_in_long_lists(long, sets, percent)), "set-links")
+    first = described.groupBy("set_id").agg(F.min("text_hash").alias("text_hash")).join(wanted, "set_id")
+    texts = stored(docs.select(F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text")).join(
+        first, "text_hash").dropDuplicates(["set_id"]).select("set_id", "text"), "set-texts")
+    links = links_of_pairs(pairs, texts, words, percent).union(links_in_long_lists(long, texts, words, percent))
+    return described.drop("keys"), stored(links, "set-links")
 
 
-def links_of_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are alike."""
+def links_of_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are alike.  Texts travel instead of sets, as they take less room."""
     def alike(first: pa.Array, second: pa.Array) -> pa.Array:
-        found = []
-        for a, b in zip(first, second):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+        found, known, a = [], None, None
+        for x, y in zip(first, second):
+            if x != known:  # pairs come sorted by their first set
+                known, a = x, shingle_set(x.as_py(), words)
+            b = shingle_set(y.as_py(), words)
             both = np.sort(np.concatenate([a, b]), kind="stable")
             found.append(np.count_nonzero(both[1:] == both[:-1]) >= common_needed(len(a), len(b), percent))
         return pa.array(found, pa.bool_())
 
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("elements").alias(f"{name}_elements"))
+    side = lambda name: texts.select(F.col("set_id").alias(name), F.col("text").alias(f"{name}_text"))
     both = pairs.join(side("b"), "b").join(side("a"), "a")
-    return both.where(F.arrow_udf(alike, "boolean")("a_elements", "b_elements")).select("a", "b")
+    return both.where(F.arrow_udf(alike, "boolean")("a_text", "b_text")).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
