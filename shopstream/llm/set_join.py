@@ -231,13 +231,12 @@ def similar_sets(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
     one_each = stored(described.where("n_shingles > 0").dropDuplicates(["set_id"]).select("set_id", "n_shingles", "keys"), "shingle-keys")
     key_rows = lambda keep: F.explode(F.arrow_udf(
         lambda keys: pa.array([keep(np.frombuffer(k.as_buffer(), np.int64)) for k in keys], pa.list_(pa.int64())), "array<bigint>")("keys"))
-    counted = one_each.select("n_shingles", key_rows(lambda keys: keys).alias("key")).groupBy("key").agg(
-        F.count("*").alias("n"), F.sum("n_shingles").alias("elements")).where("n > 1")
+    repeated = one_each.select(key_rows(lambda keys: keys).alias("key")).groupBy("key").count().where("count > 1")
+    known = docs.sparkSession.sparkContext.broadcast(key_filter(repeated))
+    lists = stored(one_each.select("set_id", "n_shingles", key_rows(lambda keys: keys[may_be_shared(keys, known.value)]).alias("key")), "shingle-lists")
     blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("elements") / BLOCK_ELEMENTS))
-    shared = stored(counted.select("key", "n", blocks.alias("blocks")), "shingle-keys-shared")
-    known = docs.sparkSession.sparkContext.broadcast(key_filter(shared))
-    lists = one_each.select("set_id", "n_shingles", key_rows(lambda keys: keys[may_be_shared(keys, known.value)]).alias("key"))
-    members = stored(lists.join(shared, "key"), "shingle-lists")
+    shared = lists.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("elements")).where("n > 1")
+    members = stored(lists.join(shared.select("key", "n", blocks.alias("blocks")), "key"), "shingle-lists-shared")
 
     short = members.where(F.col("n") <= MAX_PAIRED)
     size = lambda side: F.col(f"{side}.n_shingles")
