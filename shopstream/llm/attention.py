@@ -27,7 +27,7 @@ N_PAIRS = N_KINDS * N_KINDS
 N_FEATURES = N_PAIRS + 1
 
 SAMPLE_PER_LABEL = 1500
-SAMPLE_PASSAGES = 64
+SAMPLE_PASSAGES = 20_000
 HIDDEN = 16
 EPOCHS = 200
 #: Features vary at least this much, and lie at most so far from their mean once scaled.
@@ -88,6 +88,17 @@ class AttentionModel:
         bags = np.add.reduceat(weight[:, None] * passages, starts)
         return t, g, weight, bags, sigmoid(bags @ p["c"] + p["b"])
 
+    def gradient(self, x: np.ndarray, starts: np.ndarray, lengths: np.ndarray, labels: np.ndarray, share: np.ndarray) -> dict:
+        """How the log loss, with each document weighing its ``share``, changes with every weight."""
+        p = self.weights
+        t, g, weight, pooled, score = self.forward(x, starts, lengths)
+        error = ((score - labels) * share).astype(x.dtype)
+        d_weight = (x @ p["c"]) * np.repeat(error, lengths)
+        d_logit = weight * (d_weight - np.repeat(np.add.reduceat(weight * d_weight, starts), lengths))
+        d_hidden = d_logit[:, None] * p["w"]
+        return {"v": x.T @ (d_hidden * g * (1 - t * t)), "u": x.T @ (d_hidden * t * g * (1 - g)),
+                "w": (t * g).T @ d_logit, "c": pooled.T @ error, "b": error.sum(keepdims=True)}
+
     def fit(self, bags: list[np.ndarray], labels: np.ndarray, rate: float = 0.2, decay: float = 1e-4) -> AttentionModel:
         """``labels`` are 0 or 1; without any row the score stays one half."""
         if not bags:
@@ -100,14 +111,7 @@ class AttentionModel:
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for epoch in range(1, EPOCHS + 1):
-            p = self.weights
-            t, g, weight, pooled, score = self.forward(x, starts, lengths)
-            error = ((score - labels) * share).astype(np.float32)
-            d_weight = (x @ p["c"]) * np.repeat(error, lengths)
-            d_logit = weight * (d_weight - np.repeat(np.add.reduceat(weight * d_weight, starts), lengths))
-            d_hidden = d_logit[:, None] * p["w"]
-            gradient = {"v": x.T @ (d_hidden * g * (1 - t * t)), "u": x.T @ (d_hidden * t * g * (1 - g)),
-                        "w": (t * g).T @ d_logit, "c": pooled.T @ error, "b": error.sum(keepdims=True)}
+            p, gradient = self.weights, self.gradient(x, starts, lengths, labels, share)
             for k, v in gradient.items():
                 v = v + decay * p[k] * (k != "b")
                 mean[k] = 0.9 * mean[k] + 0.1 * v
@@ -122,28 +126,29 @@ class AttentionModel:
             yield float(self.forward(passages, np.array([0]), np.array([len(passages)]))[-1][0])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> AttentionModel:
-    """Train on at most ``per_label`` documents of each label, drawn by a hash of their ids.
+def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL, passages: int = SAMPLE_PASSAGES) -> AttentionModel:
+    """Train on a sample of labelled documents, drawn by a hash of their ids and learnt from as a whole.
 
-    ``labels`` has (doc_id, quality).  Of a document with more than 64 passages,
-    64 evenly spaced ones are used for training, which bounds the sample's size.
+    ``labels`` has (doc_id, quality).  Of each label, the sample has at most
+    ``per_label`` documents with ``passages`` passages together; a document that
+    doesn't fit any more is passed over, not shortened.
     """
-    label = F.col("quality").cast("int").alias("label")
+    label, by_hash = F.col("quality").cast("int").alias("label"), [F.xxhash64("doc_id"), "doc_id"]
     drawn = None
     for value in (0, 1):
-        some = labels.where(F.col("quality") == value).select("doc_id", label).distinct().orderBy(
-            F.xxhash64("doc_id"), "doc_id").limit(per_label)
+        some = labels.where(F.col("quality") == value).select("doc_id", label).distinct().orderBy(*by_hash).limit(per_label)
         drawn = some if drawn is None else drawn.union(some)
-
-    def encoded(texts: Iterable[bytes | None]) -> Iterator[tuple]:
-        for text in texts:
-            x = encode_passages(text)
-            keep = np.unique(np.linspace(0, len(x) - 1, SAMPLE_PASSAGES).astype(int))
-            yield (x[keep].astype(np.float16).tobytes(),)
-
-    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    size = F.greatest(F.lit(1), F.round(F.octet_length("text") / PASSAGE_BYTES)).cast("long")
+    sizes = docs.select("doc_id", F.coalesce(size, F.lit(1)).alias("size")).join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.sum("size"))
+    chosen, left = [], {0: passages, 1: passages}
+    for doc_id, value, n in sizes.orderBy(*by_hash, "label").limit(2 * per_label).collect():
+        if n <= left[value]:
+            left[value] -= n
+            chosen.append((doc_id, value))
+    sample = docs.select("doc_id", "text").join(F.broadcast(docs.sparkSession.createDataFrame(chosen, drawn.schema)), "doc_id")
+    encoded = lambda texts: ((encode_passages(t).astype(np.float16).tobytes(),) for t in texts)
     rows = add_per_text(sample, {"passages": "binary"}, encoded, as_bytes=True).select(
-        "doc_id", "label", "passages").orderBy(F.xxhash64("doc_id", "passages"), "label").limit(2 * per_label).collect()
+        "doc_id", "label", "passages").orderBy(F.xxhash64("doc_id", "passages"), "label").collect()
     bags = [np.frombuffer(r.passages, np.float16).astype(np.float32).reshape(-1, N_FEATURES) for r in rows]
     return AttentionModel().fit(bags, np.array([r.label for r in rows], np.float32))
 

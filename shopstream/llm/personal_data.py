@@ -35,10 +35,11 @@ LOGIN = re.compile(r"[^\s/@:]+(?::[^\s/@]*)?@[A-Za-z0-9.-]+")
 NAME_END = r"(?:[ _-](?:number|no\.?|key|id))?(?:[\"'](?=[ ]?[:=]))?"
 BEFORE_NUMBER = re.compile(NAME_END + r"[ ]?[:=#]?[ ]?[\"']?")
 #: A word with a digit and the groups of digits after it; a short word needs such a group or capitals before it.
-WORD, GROUP = r"(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]", r"(?: [0-9]+(?:-[0-9]+)*(?!\w|[.,:/-]\w))"
+#: How far a digit is looked for is bounded, as a text may be one long word full of cues.
+WORD, GROUP = r"(?=[A-Za-z_-]{0,40}[0-9])[A-Za-z0-9_-]", r"(?: [0-9]+(?:-[0-9]+)*(?!\w|[.,:/-]\w))"
 NUMBER = re.compile(BEFORE_NUMBER.pattern + rf"({WORD}{{6,}}{GROUP}*|[A-Z]{{1,3}} {WORD}+{GROUP}*|{WORD}+{GROUP}+)")
 #: In quotes up to the closing one, else up to white space or the quote that opens the next field.
-SECRET = re.compile(NAME_END + r"(?:[ ]?[:=#][ ]?|[ ]|(?=[\"'])|(?=[A-Za-z_-]*[0-9]))"
+SECRET = re.compile(NAME_END + r"(?:[ ]?[:=#][ ]?|[ ]|(?=[\"'])|(?=[A-Za-z_-]{0,100}[0-9]))"
                     rf"(?!(?i:{'|'.join(NUMBER_CUES + SECRET_CUES)})[\"']?[ ]?[:=])"
                     r"(?:([\"'])(?P<quoted>(?:\\.|(?!\1)[^\\\n]){6,})\1|[\"']?(?P<plain>(?:(?!,[\"'])\S){6,}))")
 AFTER_SECRET = "\"',.;:)]}"

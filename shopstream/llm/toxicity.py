@@ -9,18 +9,25 @@ held at zero or more, so that the classifier cannot gain by memorising.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.frames import add_per_text, stored
+from shopstream.llm.frames import add_per_text, stored, values
 
 SAMPLE_POSITIVE = 2000
 SAMPLE_UNLABELLED = 6000
 MAX_WORDS = 1000
-MIN_TEXTS = 5
+MIN_TEXTS = 3
+#: Least worth of a word: log of its over-representation times the root of its confirmed texts.
+MIN_WORTH = 4.0
+#: Different words that a worker counts before it passes them on, and confirmed documents whose ids are broadcast.
+MAX_COUNTED = 300_000
+MAX_BROADCAST = 1_000_000
 STEM_BYTES = 6
 EPOCHS = 600
 DECAY = 1e-4
@@ -82,14 +89,46 @@ class UnlabelledModel:
             yield float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[self.present(text)].sum(), -30, 30))))
 
 
+def texts_with_word(docs: DataFrame, name: str) -> DataFrame:
+    """(word, ``name``): how many texts hold each word."""
+
+    def rows(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([w.decode("latin-1") for w in counts], pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for text in values(batch.column(0)):
+                counts.update(word_set(text))
+                if len(counts) > MAX_COUNTED:
+                    yield rows(counts)
+                    counts.clear()
+        yield rows(counts)
+
+    found = docs.select(F.col("text").cast("binary")).mapInArrow(count, "word string, n long")
+    return found.groupBy("word").agg(F.sum("n").alias(name))
+
+
+def toxic_words(docs: DataFrame, confirmed: DataFrame) -> list[str]:
+    """The words most over-represented in confirmed texts, counted over all documents."""
+    known = stored(confirmed.select("doc_id").where("doc_id IS NOT NULL").distinct(), "toxicity-confirmed")
+    n_known = known.count()
+    of_known = docs.join(F.broadcast(known) if n_known <= MAX_BROADCAST else known, "doc_id", "left_semi")
+    in_toxic = texts_with_word(of_known, "n").where(F.col("n") >= MIN_TEXTS)
+    counted = in_toxic.join(texts_with_word(docs, "in_all"), "word")
+    lift = (F.col("n") + 0.5) / (n_known + 1) / ((F.col("in_all") + 0.5) / (docs.count() + 1))
+    worth = counted.select("word", (F.log(lift) * F.sqrt("n")).alias("worth")).where(F.col("worth") >= MIN_WORTH)
+    return [r.word for r in worth.orderBy(F.desc("worth"), "word").limit(MAX_WORDS).collect()]
+
+
 def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float,
                  positives: int = SAMPLE_POSITIVE, unlabelled: int = SAMPLE_UNLABELLED) -> UnlabelledModel:
-    """Train on a bounded sample of ``docs``: confirmed toxic documents, and any documents as unlabelled.
+    """Choose words over all of ``docs``, then weigh them on a bounded sample.
 
     ``confirmed`` holds the doc_id of confirmed toxic documents and ``prior`` the
-    share of toxic documents in the corpus.  Up to ``MAX_WORDS`` words that occur
-    in at least ``MIN_TEXTS`` confirmed texts, most over-represented there, are
-    the features.
+    share of toxic documents in the corpus.  The features are up to ``MAX_WORDS``
+    words of at least ``MIN_TEXTS`` confirmed texts; the sample has up to
+    ``positives`` confirmed documents and ``unlabelled`` others of any kind.
     """
     by_hash = [F.xxhash64("doc_id"), "doc_id"]
     known = confirmed.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(*by_hash).limit(positives)
@@ -100,13 +139,7 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float,
     sample = stored(add_per_text(texts, {"words": "array<string>"}, words_of, as_bytes=True).select(
         "doc_id", "toxic", "words").orderBy(F.xxhash64("doc_id", "words"), "toxic").limit(positives + unlabelled),
         "toxicity-sample")
-    n = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    in_toxic, in_rest = F.count_if("toxic"), F.count_if(~F.col("toxic"))
-    lift = (in_toxic + 0.5) / (n.get(True, 0) + 1) / ((in_rest + 0.5) / (n.get(False, 0) + 1))
-    chosen = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
-        in_toxic.alias("n"), lift.alias("lift")).where(F.col("n") >= MIN_TEXTS).orderBy(
-        F.desc(F.log("lift") * F.sqrt("n")), "word").limit(MAX_WORDS)
-    model = UnlabelledModel([r.word for r in chosen.collect()])
+    model = UnlabelledModel(toxic_words(docs, confirmed))
     known_words = F.array(*[F.lit(w.decode("latin-1")) for w in model.number]) if model.number else F.array().cast("array<string>")
     rows = sample.select("toxic", F.array_intersect("words", known_words).alias("words")).collect()
     x = np.zeros((len(rows), len(model.number)))

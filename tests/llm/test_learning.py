@@ -47,10 +47,48 @@ def test_attention_learns_quality(made):
     assert accuracy(got, "quality") > 0.97
 
 
-def test_attention_gradient_lowers_the_loss_and_ignores_no_rows():
+def test_attention_without_rows():
     assert list(attention.AttentionModel().fit([], np.array([])).scores([None, b""])) == [0.5, 0.5]
 
 
+def test_attention_gradient_equals_finite_differences():
+    rng = np.random.default_rng(1)
+    model = attention.AttentionModel()
+    model.weights = {k: rng.normal(0, 0.3, v.shape) for k, v in model.weights.items()}
+    lengths = np.array([1, 4, 2])
+    starts, x = np.cumsum(lengths) - lengths, rng.normal(0, 1, (7, attention.N_FEATURES))
+    labels, share = np.array([1.0, 0.0, 1.0]), np.array([0.25, 0.5, 0.25])
+
+    def loss():
+        score = model.forward(x, starts, lengths)[-1]
+        return -(share * np.where(labels == 1, np.log(score), np.log(1 - score))).sum()
+
+    gradient = model.gradient(x, starts, lengths, labels, share)
+    for name, values in model.weights.items():
+        for _ in range(5):
+            at = tuple(rng.integers(0, n) for n in values.shape)
+            kept, moved = values[at], []
+            for step in (1e-5, -1e-5):
+                values[at] = kept + step
+                moved.append(loss())
+            values[at] = kept
+            assert abs((moved[0] - moved[1]) / 2e-5 - gradient[name][at]) < 1e-7
+
+
+def test_one_bad_passage_of_a_long_text_is_learnt_from(spark):
+    """Invented texts of about 100 passages; what makes a text bad is a single one of them."""
+    def text(i):
+        passages = [prose(150) for _ in range(100)]
+        if i % 2:
+            passages[5 + i % 90] = junk(150)
+        return "\n".join(passages)
+
+    docs = spark.createDataFrame([(i, text(i), 1 - i % 2) for i in range(120)], "doc_id long, text string, quality int").repartition(4)
+    model = attention.fit_quality(docs, docs.where("doc_id < 80").select("doc_id", "quality"))
+    got = attention.score_quality(docs.where("doc_id >= 80"), model)
+    assert got.where((F.col("score") >= 0.5) == (F.col("quality") == 1)).count() >= 38
+
+
 def test_every_passage_is_encoded():
     text = b"a" * 5000 + b"!" * 5000
     x = attention.encode_passages(text)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from functools import cache
 
 import pytest
@@ -308,3 +309,11 @@ def test_benchmark_hits_do_not_depend_on_what_follows_a_word(spark):
 def test_no_benchmark_items(spark, docs):
     totals, hits = winnowing.benchmark_hits(docs, spark.createDataFrame([], "item_id long, text string"))
     assert totals.count() == docs.count() and hits.count() == 0
+
+
+@pytest.mark.parametrize("cue", ["secret_", "account_", "passwd-", "iban_secret_", "token ", "account: ", "apikey\"", "a@", "+1 "])
+def test_personal_data_takes_linear_time(cue):
+    """A megabyte that is nothing but cues, made up to be slow to read."""
+    start = time.perf_counter()
+    personal_data.find_spans(cue * (1_000_000 // len(cue)))
+    assert time.perf_counter() - start < 3
