@@ -28,7 +28,7 @@ def _jobs(module=batch) -> dict:
 
 def _stream(argv: list[str]) -> None:
     parser = argparse.ArgumentParser(prog="shopstream stream", description="Run a continuous job until it is stopped.")
-    parser.add_argument("job", choices=live.JOBS)
+    parser.add_argument("job", choices=live.JOBS + live.MONITORS)
     parser.add_argument("landing", help="folder where the raw feeds arrive")
     parser.add_argument("warehouse", help="folder of topics, tables and checkpoints")
     parser.add_argument("--once", action="store_true", help="stop after what has arrived so far")

@@ -18,7 +18,7 @@ from shopstream.sources.tables import (
     table_path,
 )
 from shopstream.sources.versions import append_version, compact_versions, read_versions
-from shopstream.sources.topics import publish_topics, publish_topics_stream, read_topic, read_topic_stream
+from shopstream.sources.topics import publish_topics, publish_topics_stream, read_topic, subscribe
 
 __all__ = [
     "append_version",
@@ -34,10 +34,10 @@ __all__ = [
     "read_table",
     "read_table_stream",
     "read_topic",
-    "read_topic_stream",
     "scan_stored",
     "scan_table",
     "spread_small_scan",
+    "subscribe",
     "table_path",
     "upsert_partitioned",
     "write_keyed_table",

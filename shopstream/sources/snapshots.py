@@ -73,36 +73,44 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return latest_snapshot(spark, path).read(spark)
 
 
-def _publish(spark: SparkSession, snapshot: Snapshot) -> Snapshot:
-    """Make a version the current one, unless its number is taken."""
-    ensure_folder(spark, f"{snapshot.path}/{LOG}")
-    draft, fs = _hadoop_path(spark, f"{snapshot.path}/{LOG}/_draft-{uuid.uuid4().hex}")
-    target, _ = _hadoop_path(spark, f"{snapshot.path}/{LOG}/{snapshot.version:012d}.json")
+def write_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file as a whole, unless there is one already; whether this call wrote it."""
+    folder, name = path.rsplit("/", 1)
+    ensure_folder(spark, folder)
+    target, fs = _hadoop_path(spark, path)
+    draft, _ = _hadoop_path(spark, f"{folder}/_draft-{name}-{uuid.uuid4().hex}")
     out = fs.create(draft)
-    out.write(json.dumps({"schema": snapshot.schema.jsonValue(), "partition_col": snapshot.partition_col,
-                          "folders": snapshot.folders}).encode())
+    out.write(text.encode())
     out.close()
     jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
     try:  # unlike a plain rename, this never replaces a file
         context.rename(fs.makeQualified(draft), fs.makeQualified(target), gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
-    except (Py4JJavaError, CapturedException) as error:
+    except (Py4JJavaError, CapturedException):
         fs.delete(draft, False)
         if not fs.exists(target):
             raise
-        raise ConcurrentWrite(f"{snapshot.path}: version {snapshot.version} was published by another writer") from error
+        return False
+    return True
+
+
+def _publish(spark: SparkSession, snapshot: Snapshot) -> Snapshot:
+    """Make a version the current one, unless its number is taken."""
+    text = json.dumps({"schema": snapshot.schema.jsonValue(), "partition_col": snapshot.partition_col, "folders": snapshot.folders})
+    if not write_once(spark, f"{snapshot.path}/{LOG}/{snapshot.version:012d}.json", text):
+        raise ConcurrentWrite(f"{snapshot.path}: version {snapshot.version} was published by another writer")
     return snapshot
 
 
 def commit(spark: SparkSession, path: str, rows: DataFrame, partition_col: str, base: Snapshot | None,
-           replaced: Iterable = ()) -> Snapshot:
-    """Publish the version after ``base``: without the partitions ``replaced``, and with ``rows`` added."""
+           replaced: Iterable | None = ()) -> Snapshot:
+    """Publish the version after ``base``: without the partitions ``replaced`` (None: any), and with ``rows`` added."""
     path, added = path.rstrip("/"), f"c={uuid.uuid4().hex[:16]}"
     rows.write.partitionBy(partition_col).parquet(f"{path}/{added}")
     folder, fs = _hadoop_path(spark, f"{path}/{added}")
     new = sorted(f"{added}/{f.getPath().getName()}" for f in fs.listStatus(folder) if f.isDirectory())
-    gone = {f"{partition_col}={NULL_FOLDER if value is None else value}" for value in replaced}
-    kept = [f for f in base.folders if f.split("/")[1] not in gone] if base else []
+    gone = {f"{partition_col}={NULL_FOLDER if value is None else value}" for value in replaced or ()}
+    kept = [f for f in base.folders if f.split("/")[1] not in gone] if base and replaced is not None else []
     nullable = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
     try:
         return _publish(spark, Snapshot(path, base.version + 1 if base else 0, nullable, partition_col, (*kept, *new)))

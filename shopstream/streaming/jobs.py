@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -506,3 +506,69 @@ def read_live_action_rate(spark: SparkSession, out_path: str) -> DataFrame:
     """Per minute and user action: distinct events and exact distinct devices."""
     current = read_versions(spark, out_path, ["window_start", "evid", "mid"], [])
     return current.groupBy("window_start", "evid").agg(F.sum("events").alias("events"), F.count(F.lit(1)).alias("devices"))
+
+
+# -- what arrives ------------------------------------------------------------------
+
+
+def start_record_counts(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Note every record (topic, day, id, pos) that arrives, for :func:`read_record_counts`."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_version(batch.distinct(), out_path, "topic", batch_id)
+
+    return _start(records, "record_counts", checkpoint, handle, trigger)
+
+
+def read_record_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Records per topic and day, each counted once however often it was delivered."""
+    if not path_exists(spark, out_path):
+        return spark.createDataFrame([], "topic string, day date, records long")
+    noted = spark.read.schema("topic string, day date, id long, pos int").parquet(out_path).select("topic", "day", "id", "pos").distinct()
+    return noted.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("records"))
+
+
+PREVIEW_COLUMNS = ["seq", "id", "user_id", "order_status", "consignee_tel", "total_amount", "create_time"]
+
+
+def start_order_preview(order_records: DataFrame, out_path: str, checkpoint: str, n: int = 10, show: bool = False,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Keep, and with ``show`` print, the first ``n`` orders of every micro-batch by arrival, with masked phones.
+
+    Records without an id or a readable time are left out, as in the order
+    table.  One delivered again counts in its first micro-batch only.
+    """
+    parsed = orders.parse_orders(topic_rows(order_records, "order")).where(F.col("id").isNotNull() & F.col("event_time").isNotNull())
+    seen_path = f"{out_path}_seen"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(["seq", "row_pos"])
+        if path_exists(spark, seen_path):
+            first, last = batch.agg(F.min("seq"), F.max("seq")).first()
+            seen = spark.read.schema("seq long, row_pos int, batch_id int").parquet(seen_path).where(
+                (F.col("batch_id") < batch_id) & F.col("seq").between(first, last))
+            new = new.join(seen.select("seq", "row_pos"), ["seq", "row_pos"], "left_anti")
+        new = new.withColumn("consignee_tel", mask_phone("consignee_tel")).persist()
+        try:
+            _write_batch_partition(new.select("seq", "row_pos"), seen_path, batch_id, [])
+            place = F.row_number().over(Window.orderBy("arrival_time", "seq", "row_pos"))
+            top = new.orderBy("arrival_time", "seq", "row_pos").limit(n).select(
+                place.cast("int").alias("position"), F.lit(new.count()).cast("long").alias("batch_rows"), *PREVIEW_COLUMNS)
+            _write_batch_partition(top, out_path, batch_id, [])
+            if show:
+                top.show(n, truncate=False)
+        finally:
+            new.unpersist()
+
+    return _start(parsed, "order_preview", checkpoint, handle, trigger)
+
+
+def read_order_preview(spark: SparkSession, out_path: str) -> DataFrame:
+    """The rows that :func:`start_order_preview` has kept, with their micro-batch."""
+    schema = ("batch_id long, position int, batch_rows long, seq long, id string, user_id string, order_status string, "
+              "consignee_tel string, total_amount decimal(18,2), create_time string")
+    if not path_exists(spark, out_path):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).parquet(out_path)
+    return stored.select("batch_id", "position", "batch_rows", *PREVIEW_COLUMNS)
