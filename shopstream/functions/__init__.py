@@ -15,6 +15,7 @@ from shopstream.functions.jsonbody import (
     parse_object,
     parsed_is_object,
     parsed_object,
+    plain_numbers,
     stamp_json,
 )
 from shopstream.functions.texts import TOKEN_PATTERN, alert_id, has_all_tokens, mask_phone, search_tokens
@@ -53,6 +54,7 @@ __all__ = [
     "parsed_is_object",
     "parsed_object",
     "percent",
+    "plain_numbers",
     "round_half_up_1",
     "search_tokens",
     "stamp_json",

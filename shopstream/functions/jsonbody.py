@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+END_MARK = "_end_of_text"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -46,20 +48,43 @@ def after_image_map(after_columns: Column | str) -> Column:
 
 
 def parse_object(text: Column | str, schema: str) -> Column:
-    """Parse text as a list of JSON objects with the DDL ``schema``; valid text gives a list of one.
+    """Parse text as a list of JSON objects with the DDL ``schema``, followed by a mark; valid text gives a list of two.
 
-    The text is read between brackets, so anything that follows the object makes
-    it unreadable: truncated text, trailing characters and single quotes give
-    null, and several objects more than one element.  See
+    The mark can only be read where the text is one complete JSON value:
+    truncated text, trailing characters and single quotes give null, a closing
+    bracket hides the mark, and several objects make a longer list.  See
     :func:`parsed_is_object` and :func:`parsed_object`.
     """
-    listed = F.concat(F.lit("["), _col(text), F.lit("]"))
-    return F.from_json(listed, f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    listed = F.concat(F.lit("["), _col(text), F.lit(f',{{"{END_MARK}":"1"}}]'))
+    return F.from_json(listed, f"array<struct<{schema}, {END_MARK} string>>", {"allowSingleQuotes": "false"})
 
 
 def parsed_is_object(parsed: Column) -> Column:
     """True when the text given to :func:`parse_object` was one complete JSON object."""
-    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+    marked = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & F.get(parsed, F.lit(1))[END_MARK].isNotNull()
+    return F.coalesce(marked, F.lit(False))
+
+
+def plain_numbers(fields: Column, names: list[str], text: Column | str) -> Column:
+    """The fields parsed from ``text`` with numbers in plain decimals: 10000000000, not 1.0E10.
+
+    Text that looks like such a number is kept as sent.  Only rows with one of
+    either are parsed again to tell which it is.
+    """
+    values = F.array(*[fields[n] for n in names])
+    doubtful = F.exists(values, lambda v: v.contains("E") & v.rlike(r"^-?[0-9][.][0-9]+E-?[0-9]+$"))
+    whole = F.try_parse_json(_col(text))
+
+    def plain(name: str) -> Column:
+        exact = F.try_variant_get(whole, f"$.{name}", "string")
+        is_text = F.schema_of_variant(F.try_variant_get(whole, f"$.{name}", "variant")) == "STRING"
+        number = exact.cast("double")
+        digits = F.when(F.abs(number) < 1, number.try_cast("decimal(38,37)").cast("string")).otherwise(
+            F.coalesce(number.try_cast("decimal(38,10)"), number.try_cast("decimal(38,0)")).cast("string"))
+        short = F.regexp_replace(F.regexp_replace(digits, r"([.][0-9]*?)0+$", "$1"), r"[.]$", "")
+        return F.when(is_text | ~exact.contains("E"), exact).otherwise(F.coalesce(short, exact)).alias(name)
+
+    return F.when(doubtful, F.struct(*[plain(n) for n in names])).otherwise(F.struct(*[fields[n].alias(n) for n in names]))
 
 
 def parsed_object(parsed: Column) -> Column:

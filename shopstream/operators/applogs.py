@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions import parse_object, parsed_is_object, parsed_object, stamp_json, utc_date_of_ms, utc_hour_of_ms
+from shopstream.functions import parse_object, parsed_is_object, parsed_object, plain_numbers, stamp_json, utc_date_of_ms, utc_hour_of_ms
 from shopstream.schemas import EVENT_FIELDS, LOG_BODY, LOG_BODY_DDL, STARTUP_FIELDS
 
 STARTUP_COLUMNS = ["line_id", *STARTUP_FIELDS, "ts", "log_date", "log_hour"]
@@ -49,7 +49,8 @@ def classify_app_logs(lines: DataFrame) -> DataFrame:
     """
     body = parse_object("body", LOG_BODY_DDL)
     parsed = lines.select("line_id", "received_ms", "body", body.alias("_f")).select(
-        "line_id", "received_ms", "body", parsed_is_object(F.col("_f")).alias("_is_object"), parsed_object(F.col("_f")).alias("_f")
+        "line_id", "received_ms", "body", parsed_is_object(F.col("_f")).alias("_is_object"),
+        plain_numbers(parsed_object(F.col("_f")), LOG_BODY.fieldNames(), "body").alias("_f"),
     )
     reason = _reject_reason(F.col("_is_object"), F.col("_f.mid"))
     kind = (

@@ -75,13 +75,23 @@ def test_sales_of_replaced_rows_are_left_out(spark, scratch):
 
 def test_only_complete_objects_are_json(spark):
     good = ['{"mid":"a"}', " {} ", '{"mid":{"x":[1]}}']
-    bad = ['{"mid":"a"} more', '{"mid":"a"}{"mid":"b"}', '{"mid":"a"},{"mid":"b"}', "{'mid':'a'}", '[{"mid":"a"}]', "5", "null", "", None, '{"mid"']
+    bad = ['{"mid":"a"} more', '{"mid":"a"}{"mid":"b"}', '{"mid":"a"},{"mid":"b"}', "{'mid':'a'}", '[{"mid":"a"}]', "5", "null", "", None, '{"mid"',
+           '{"mid":"a"}]', '{"mid":"a"}] more', '{"mid":"a"}],[{}']
     texts = spark.createDataFrame([(t,) for t in good + bad], "body string")
     assert [r[0] for r in texts.select(is_json_object("body")).collect()] == [True] * len(good) + [False] * len(bad)
     lines = texts.select(F.monotonically_increasing_id().alias("line_id"), F.lit(0).cast("long").alias("received_ms"), "body")
     assert applogs.stamp_and_route(lines).count() == len(good)
 
 
+def test_numbers_become_plain_decimals_and_text_stays(spark):
+    """Bodies made up for the test: how an app may write a number, and text that looks like one."""
+    want = {'1e10': "10000000000", '0.00001': "0.00001", '7.5': "7.5", '12345678.25': "12345678.25", '-2.5e-9': "-0.0000000025", '42': "42",
+            '1.5e30': "1500000000000000000000000000000", '"1.0E10"': "1.0E10", '"BIKE"': "BIKE", 'null': None}
+    rows = [(i, 0, f'{{"mid":"m","uid":{sent},"area":"E1"}}') for i, sent in enumerate(want)]
+    logs = applogs.event_logs(spark.createDataFrame(rows, "line_id long, received_ms long, body string"))
+    assert [(r.uid, r.area) for r in logs.orderBy("line_id").collect()] == [(text, "E1") for text in want.values()]
+
+
 def test_seconds_end_at_59(spark):
     texts = spark.createDataFrame([("2026-03-02 10:59:59",), ("2026-03-02 10:59:60",)], "t string")
     assert [r[0] is None for r in texts.select(parse_utc_datetime("t")).collect()] == [False, True]
