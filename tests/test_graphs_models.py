@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import activity, applogs, graphs, models, sketches
 from shopstream.plans import batch
+from shopstream.schemas import RAW_TABLES
 
 
 def _union_find_clusters(edges):
@@ -173,20 +175,40 @@ def test_segments_forecasts_and_recommendations_are_well_formed(spark, data_root
     assert per_device.where((F.col("n") > 10) | (F.col("n") != F.col("top"))).count() == 0
 
 
-def test_items_used_in_turn(spark):
-    hour = 3_600_000
-    rows = [("a", "x", 1, 1), ("a", "y", 2, 2), ("a", None, 3, 3), ("a", "y", 4, 4), ("a", "z", 5, 5), ("b", "x", 1, 6),
-            ("b", "y", 2, 7), ("b", "w", hour, 8)]  # w comes an hour later
-    events = spark.createDataFrame(rows, "mid string, itemid string, ts long, line_id long")
-    pairs = sorted(map(tuple, models.items_used_in_turn(events).collect()))
-    assert pairs == [("x", "y"), ("y", "x"), ("y", "z"), ("z", "y")]
-
-
-def test_every_neighbour_of_a_popular_item_counts(spark):
-    rows = [(f"d{i}", item, at, 2 * i + at) for i in range(120) for at, item in enumerate(("hub", f"p{i}"))]
-    events = spark.createDataFrame(rows, "mid string, itemid string, ts long, line_id long")
-    pairs = models.items_used_in_turn(events)
-    assert {r.other for r in pairs.where("itemid = 'hub'").collect()} == {f"p{i}" for i in range(120)}
+def test_best_unknown_items_equal_a_full_ranking(spark):
+    rng = np.random.default_rng(3)
+    users, items = rng.integers(0, 4, (40, 3)), rng.integers(0, 4, (30, 3))  # whole numbers give many ties
+    known = [sorted(rng.choice(30, rng.integers(0, 29), replace=False).tolist()) for _ in users]
+    devices = spark.createDataFrame([(f"m{i}", u.astype(float).tolist(), known[i]) for i, u in enumerate(users)],
+                                    "mid string, features array<float>, known array<int>")
+    factors = spark.createDataFrame([(i, v.astype(float).tolist()) for i, v in enumerate(items)], "id int, features array<float>")
+    for max_items in (1000, 7):
+        got = {}
+        for r in models.best_unknown_items(devices, factors, 5, max_items).collect():
+            got.setdefault(r.mid, []).append((-r.score, r.itemid_idx))
+        for i, u in enumerate(users):
+            want = sorted((-float(u @ v), j) for j, v in enumerate(items) if j not in known[i])[:5]
+            assert sorted(got.get(f"m{i}", []))[:5] == want
+
+
+def test_recommendations_find_hidden_products(spark):
+    """Invented devices with a taste for one of ten groups of products; one used product of each is hidden."""
+    rng = random.Random(6)
+    rows, hidden = [], {}
+    for d in range(300):
+        used = rng.sample([f"p{10 * i + d % 10}" for i in range(20)], 9)
+        hidden[f"d{d}"] = used.pop()
+        rows += [(f"d{d}", item, "clickItem") for item in used]
+    events = spark.createDataFrame(rows, "mid string, itemid string, evid string")
+    found = {(r.mid, r.itemid) for r in models.item_recommendations(events).collect()}
+    assert sum((mid, item) in found for mid, item in hidden.items()) > 200  # 15 by chance
+
+
+def test_models_without_rows(spark, scratch):
+    for name, schema in RAW_TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (batch.abuse_device_classifier, batch.device_activity_forecast, batch.user_segments, batch.item_recommendations):
+        assert job(spark, scratch).count() == 0
 
 
 def test_device_sessions_reference(spark, data_root):
