@@ -5,7 +5,9 @@
     python -m shopstream sale_detail_build /data/shop --warehouse /warehouse/shop
     python -m shopstream gmv_daily_series /data/shop --out /reports/gmv_daily
     python -m shopstream compact dau /warehouse/shop/dau --version 1200
+    python -m shopstream fold /warehouse/shop/dau
     python -m shopstream stream cdc /landing /warehouse/shop
+    python -m shopstream erase /warehouse/shop 100
     python -m shopstream serve daily_totals /warehouse/shop date=2026-03-05
 """
 
@@ -68,11 +70,36 @@ def _compact(argv: list[str]) -> None:
     spark.stop()
 
 
+def _fold(argv: list[str]) -> None:
+    from shopstream.sources.snapshots import fold_partitions
+
+    parser = argparse.ArgumentParser(prog="shopstream fold", description="Fold the small files of a table kept by the batch builds.")
+    parser.add_argument("path", help="folder of the snapshot table")
+    parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    args = parser.parse_args(argv)
+    spark = build_session("shopstream-fold", master=args.master)
+    fold_partitions(spark, args.path)
+    spark.stop()
+
+
+def _erase(argv: list[str]) -> None:
+    from shopstream.plans.erasure import erase_account
+
+    parser = argparse.ArgumentParser(prog="shopstream erase", description="Erase an account from the stored tables.")
+    parser.add_argument("warehouse", help="folder of the stored tables")
+    parser.add_argument("account", help="the account's id")
+    parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    args = parser.parse_args(argv)
+    spark = build_session("shopstream-erase", master=args.master)
+    erase_account(spark, args.warehouse, args.account).show(truncate=False)
+    spark.stop()
+
+
 def main(argv: list[str] | None = None) -> None:
     import sys
 
     argv = sys.argv[1:] if argv is None else argv
-    commands = {"compact": _compact, "stream": _stream, "serve": _serve}
+    commands = {"compact": _compact, "stream": _stream, "serve": _serve, "fold": _fold, "erase": _erase}
     if argv and argv[0] in commands:
         commands[argv[0]](argv[1:])
         return

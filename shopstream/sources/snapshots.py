@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -167,6 +168,17 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partitio
     return commit(spark, path, rows, partition_col, base, touched)
 
 
+def fold_partitions(spark: SparkSession, path: str, max_folders: int = 16) -> Snapshot:
+    """Rewrite partitions that many small changes have spread over more than ``max_folders`` folders."""
+    base = latest_snapshot(spark, path)
+    count = Counter(f.split("/")[1] for f in base.folders)
+    crowded = {name for name, n in count.items() if n > max_folders}
+    if not crowded:
+        return base
+    rows = base.read(spark, [f for f in base.folders if f.split("/")[1] in crowded])
+    return commit(spark, path, rows, base.partition_col, base, [name.split("=", 1)[1] for name in crowded])
+
+
 def partition_changes(spark: SparkSession, before: Snapshot | None, after: Snapshot, keys: list[str],
                       columns: list[str] | None = None) -> DataFrame:
     """(partition, rows_before, added, changed, removed, rows_after) between two versions of a table.

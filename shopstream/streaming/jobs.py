@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions import (
-    alert_id,
     mask_phone,
     is_json_object,
     ms_to_timestamp,
@@ -36,15 +35,14 @@ from shopstream.functions import (
     parsed_is_object,
     parsed_object,
     stamp_json,
-    timestamp_to_ms,
     to_amount,
     utc_date_of_ms,
 )
 from shopstream.operators import alerts, applogs, cdc, orders, sales
 from shopstream.schemas import USER_INFO_FIELDS
 from shopstream.session import checkpoint_root
-from shopstream.sources.sinks import in_partitions, path_exists, read_live, upsert_partitioned
-from shopstream.sources.versions import append_version, read_versions
+from shopstream.sources.sinks import latest_per_key, path_exists, read_live, upsert_partitioned
+from shopstream.sources.versions import VERSION, append_version, read_versions
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 LOG_LATENESS = "3 days"
@@ -382,17 +380,16 @@ def read_sale_details(spark: SparkSession, table_path: str) -> DataFrame:
 # -- coupon alerts ----------------------------------------------------------------
 
 
-def start_coupon_alerts(events: DataFrame, windows_path: str, alerts_path: str, checkpoint: str,
+def start_coupon_alerts(events: DataFrame, slots_path: str, alerts_path: str, checkpoint: str,
                         lateness: str = LOG_LATENESS, trigger: dict | None = None) -> StreamingQuery:
     """Raise coupon-abuse alerts from sliding event-time windows, one per device and minute.
 
     ``events`` are parsed event rows (with ``line_id``); redelivered lines are
-    dropped by a de-duplication state before windowing.  The window state holds each (device, window)'s evidence until the watermark
-    passes the window.  Every batch receives the windows whose evidence changed;
-    they are upserted into the alerting-window table (a window that stops
-    alerting, e.g. after a late click, becomes a tombstone), and the alerts of
-    the touched (device, minute) pairs are recomputed from that table and
-    upserted by alert id (a minute left without alerting windows is deleted).
+    dropped by a de-duplication state.  The state holds each device's actions
+    once, in the 5-second slot they belong to, until the watermark passes it.
+    Every batch stores the slots that changed, looks again at the windows they
+    are part of, and upserts by alert id what that changes: new alerts, others
+    for the same minute, and those that no longer hold, e.g. after a late click.
     """
     ev = (
         events.where(F.col("evid").isNotNull())
@@ -400,47 +397,41 @@ def start_coupon_alerts(events: DataFrame, windows_path: str, alerts_path: str,
         .withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["line_id"])
     )
-    evidence = alerts.window_evidence(ev)
+    slots_a_minute = alerts.MINUTE_MS // alerts.SLIDE_MS
+    before = alerts.WINDOW_MS // alerts.SLIDE_MS - 1
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(
-            *alerts.WINDOW_COLUMNS,
-            ((F.col("n_accounts") < alerts.MIN_ACCOUNTS) | (F.col("clicks") > 0)).alias("_tombstone"),
-            (timestamp_to_ms("window_end") - F.lit(1)).alias("_ts"),
-        ).withColumn("_minute", F.floor(F.col("_ts") / F.lit(60_000))).withColumn("dt", utc_date_of_ms("_ts"))
-        changed.persist()
+        start = F.col("slot") * alerts.SLIDE_MS
+        changed = batch.withColumn("dt", utc_date_of_ms(start)).persist()
         try:
-            window_cols = [*alerts.WINDOW_COLUMNS, "_tombstone", "_minute", "dt"]
-            # Only alerting windows and retractions of windows stored as alerting change the tables.
-            delta = changed.where(~F.col("_tombstone"))
-            if path_exists(spark, windows_path):
-                # Withdrawn windows count too: a run that stopped after withdrawing them may have left their alerts.
-                days = [r.dt for r in changed.select("dt").distinct().collect()]
-                stored_keys = spark.read.parquet(windows_path).where(in_partitions("dt", days)).select("mid", "window_start")
-                retracted = changed.where(F.col("_tombstone")).join(stored_keys, ["mid", "window_start"], "left_semi")
-                delta = delta.unionByName(retracted)
-            # Materialised before the window table is rewritten: later steps must not re-read the new table.
-            checkpoint_root(spark)
-            delta = delta.select(*window_cols).checkpoint()
-            if delta.isEmpty():
+            span = changed.agg(F.min("slot"), F.max("slot"), F.min("dt"), F.max("dt")).first()
+            if span[0] is None:
                 return
-            upsert_partitioned(spark, delta, windows_path, keys=["mid", "window_start"], partition_col="dt",
-                               columns=window_cols, keys_move=False)
-            touched = delta.select("mid", "_minute", "dt").distinct()
-            days = [r.dt for r in touched.select("dt").distinct().collect()]
-            live = read_live(spark, windows_path).where(in_partitions("dt", days)).join(touched, ["mid", "_minute", "dt"], "left_semi")
-            recomputed = alerts.alerts_from_windows(live.drop("_minute", "dt"))
-            keys = touched.select(alert_id("mid", F.col("_minute") * 60_000).alias("alert_id"), "mid", "dt")
-            merged = keys.join(recomputed.drop("mid", "dt"), "alert_id", "left").select(
-                "alert_id", "mid", "uids", "item_ids", "events", "ts", "dt",
-                F.col("ts").isNull().alias("_tombstone"),
-            )
-            upsert_partitioned(spark, merged, alerts_path, keys=["alert_id"], partition_col="dt", keys_move=False)
+            append_version(changed, slots_path, "dt", batch_id)
+            touched = alerts.touched_minutes(changed.select("mid", start.alias("ts"))).persist()
+            around = touched.select("mid", F.explode(F.sequence(
+                F.col("minute") * slots_a_minute - before, (F.col("minute") + 1) * slots_a_minute - 1)).alias("slot")).distinct()
+            stored = spark.read.schema(changed.withColumn(VERSION, F.lit(0).cast("long")).schema).parquet(slots_path).where(
+                F.col("dt").between(F.date_sub(F.lit(span[2]), 1), F.date_add(F.lit(span[3]), 1))
+                & F.col("slot").between(span[0] - 2 * slots_a_minute, span[1] + 2 * slots_a_minute))
+            current = latest_per_key(stored.join(around, ["mid", "slot"], "left_semi"), ["mid", "slot"], [VERSION])
+            found = alerts.alerts_from_windows(alerts.windows_of_slots(current)).join(touched.select("alert_id"), "alert_id", "left_semi")
+            row = F.struct(*alerts.ALERT_COLUMNS)
+            old = read_alerts(spark, alerts_path) if path_exists(spark, alerts_path) else found.limit(0)
+            old = old.where(F.col("dt").between(span[2], F.date_add(F.lit(span[3]), 1))).join(touched.select("alert_id"), "alert_id", "left_semi")
+            both = old.select("alert_id", row.alias("old")).join(found.select("alert_id", row.alias("new")), "alert_id", "full")
+            delta = both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+                F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("_tombstone")).select("row.*", "_tombstone")
+            checkpoint_root(spark)
+            delta = delta.checkpoint()
+            if not delta.isEmpty():
+                upsert_partitioned(spark, delta, alerts_path, keys=["alert_id"], partition_col="dt", keys_move=False)
+            touched.unpersist()
         finally:
             changed.unpersist()
 
-    return _start(evidence, "coupon_alerts", checkpoint, handle, trigger, output_mode="update")
+    return _start(alerts.slot_evidence(ev), "coupon_alerts", checkpoint, handle, trigger, output_mode="update")
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:

@@ -87,3 +87,13 @@ def test_filter_knows_every_stored_key_and_few_others(spark, scratch):
     assert known(rows[2000:]) < 20
     assert known([("m1", 0, D3)]) == 0
     assert seen.maybe_stored(spark, f"{scratch}/none", frame(spark, *rows[:5]), keys, "day").count() == 0
+
+
+def test_folding_keeps_the_rows(spark, scratch):
+    path = f"{scratch}/t"
+    for v in range(4):
+        replace_keys(spark, path, frame(spark, (f"k{v}", v, D1), *([("n", 0, None)] if v == 0 else [])), ["id"], "day")
+    before = read_snapshot(spark, path)
+    folded = snapshots.fold_partitions(spark, path, max_folders=3)
+    assert len(folded.folders) == 2 and rows_of(folded.read(spark)) == rows_of(before)
+    assert snapshots.fold_partitions(spark, path, max_folders=3).version == folded.version
