@@ -46,12 +46,14 @@ def classify_app_logs(lines: DataFrame) -> DataFrame:
     type) or ``reject``; ``reason`` says why a line is rejected.  Values are
     the body's values as text: numbers become their decimal text, and text is
     kept as sent.  ``ts`` is the receive time; a ``ts`` inside the body is ignored.
+    A filter on the result works on parsed values: Spark would else move it below
+    the parse and read the body anew for every field it depends on.
     """
     body = parse_object("body", LOG_BODY_DDL)
     parsed = lines.select("line_id", "received_ms", "body", body.alias("_f")).select(
         "line_id", "received_ms", "body", parsed_is_object(F.col("_f")).alias("_is_object"),
         plain_numbers(parsed_object(F.col("_f")), LOG_BODY.fieldNames(), "body").alias("_f"),
-    )
+    ).select("line_id", "received_ms", "body", F.inline(F.array(F.struct("_is_object", "_f"))))
     reason = _reject_reason(F.col("_is_object"), F.col("_f.mid"))
     kind = (
         F.when(reason.isNotNull(), F.lit("reject"))

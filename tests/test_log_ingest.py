@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
+from shopstream.operators import applogs
 from shopstream.plans import batch
+from shopstream.schemas import RAW_TABLES
 
 
 def _is_object(body):
@@ -33,3 +35,11 @@ def test_stamped_lines_equal_bodies_with_receive_time(spark, data_root, scratch)
     assert quarantined == set(raw) - want_ids
     archived = spark.read.text(f"{scratch}/archive").count()
     assert archived == len(want_ids)
+
+
+def test_a_filter_on_parsed_lines_does_not_parse_them_again(spark):
+    lines = spark.createDataFrame([(1, 0, '{"mid":"a","evid":"coupon"}'), (2, 0, "{}")], RAW_TABLES["app_log_lines"])
+    events = applogs.classify_app_logs(lines).where("kind = 'event' AND evid IS NOT NULL")
+    assert [r.line_id for r in events.collect()] == [1]
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") + plan.lower().count("jsontostructs") <= 1
