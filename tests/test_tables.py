@@ -97,3 +97,18 @@ def test_a_new_day_reads_no_stored_devices(spark, scratch):
     spark.createDataFrame([], stored.schema).write.mode("overwrite").parquet(f"{root}/dau/{stored.folders[0]}")
     got = batch.dau_build(spark, feed(spark, f"{scratch}/b", [(2, 86_400, {"type": "startup"}), (3, 86_401, {"type": "startup"})]), warehouse=root)
     assert [r.line_id for r in got.collect()] == [2]
+
+
+def test_a_larger_feed_is_read_and_shuffled_by_more_tasks(spark, scratch, monkeypatch):
+    session, few = spark.newSession(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    feed(session, scratch, logs=[(1, 0, {"type": "startup"})])
+    names = ["spark.sql.files.minPartitionNum", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"]
+    read_table(session, scratch, "app_log_lines")
+    assert [session.conf.get(n, None) for n in names] == [None, None]
+    monkeypatch.setattr("shopstream.sources.tables.TASK_BYTES", 1)
+    read_table(session, scratch, "app_log_lines")
+    grown = [int(session.conf.get(n)) for n in names]
+    assert min(grown) > few
+    monkeypatch.undo()
+    read_table(session, scratch, "app_log_lines")
+    assert [int(session.conf.get(n)) for n in names] == grown
