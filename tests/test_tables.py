@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from shopstream.operators import reports
 from shopstream.plans import batch, tables
 from shopstream.schemas import RAW_TABLES
 from shopstream.sources import read_table
@@ -112,3 +113,17 @@ def test_a_larger_feed_is_read_and_shuffled_by_more_tasks(spark, scratch, monkey
     monkeypatch.undo()
     read_table(session, scratch, "app_log_lines")
     assert [int(session.conf.get(n)) for n in names] == grown
+
+
+def test_dashboard_answers_parse_each_feed_once(spark, scratch, monkeypatch):
+    kept, answers = [], reports.dashboard_responses
+
+    def noted(dau, first_seen, orders):
+        kept.extend([dau.is_cached, orders.is_cached])
+        return answers(dau, first_seen, orders)
+
+    monkeypatch.setattr(reports, "dashboard_responses", noted)
+    data = feed(spark, scratch, logs=[(1, 0, {"type": "startup"})], changes=sale(1, 0, "l", "o", "1.00"))
+    published = batch.dashboard_responses(spark, data, f"{scratch}/warehouse")
+    assert published.select("day").distinct().count() == 1
+    assert kept == [True, True]
