@@ -130,6 +130,17 @@ def test_three_accounts_alert_in_six_windows_and_store_once(spark):
     assert a.ts == T + 29_999 and a.alert_id == f"m-{(T + 29_999) // 60_000}" and a.dt == dt.date(2020, 8, 18)
 
 
+def test_only_windows_with_enough_claims_are_looked_at_again(spark):
+    # Made-up slots: device a claims for three accounts within a window, b for two; c only acts in passing.
+    rows = [("a", 100, ["u1"]), ("a", 102, ["u2"]), ("a", 105, ["u3"]), ("a", 105, ["u3"]), ("a", 130, []),
+            ("b", 100, ["u1"]), ("b", 101, ["u2"]), ("c", 100, [])]
+    slots = spark.createDataFrame(rows, "mid string, slot long, uids array<string>")
+    touched = alerts.touched_minutes(slots.select("mid", (F.col("slot") * alerts.SLIDE_MS).alias("ts")))
+    needed = alerts.slots_that_can_alert(slots, touched).collect()
+    assert sorted((r.mid, r.slot) for r in needed) == [("a", slot) for slot in range(100, 106)]
+    assert alerts.slots_that_can_alert(slots, touched.where("mid = 'b'")).isEmpty()
+
+
 def test_click_or_too_few_accounts_suppress_alerts(spark):
     clicked = [(1, "m", "u1", "coupon", "i", T + 1000), (2, "m", "u2", "coupon", "i", T + 2000),
                (3, "m", "u3", "coupon", "i", T + 3000), (4, "m", "u9", "clickItem", "i", T + 4000)]
