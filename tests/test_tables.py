@@ -115,6 +115,16 @@ def test_a_larger_feed_is_read_and_shuffled_by_more_tasks(spark, scratch, monkey
     assert [int(session.conf.get(n)) for n in names] == grown
 
 
+@pytest.mark.parametrize("named, kept", [("128m", f"{16 << 20}b"), ("8m", "8m")])
+def test_a_larger_feed_is_not_merged_into_large_partitions(spark, scratch, monkeypatch, named, kept):
+    session, size = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session.conf.set(size, named)
+    feed(session, scratch, logs=[(1, 0, {"type": "startup"})])
+    monkeypatch.setattr("shopstream.sources.tables.TASK_BYTES", 1)
+    read_table(session, scratch, "app_log_lines")
+    assert session.conf.get(size) == kept
+
+
 def test_dashboard_answers_parse_each_feed_once(spark, scratch, monkeypatch):
     kept, answers = [], reports.dashboard_responses
 
