@@ -115,6 +115,15 @@ def test_a_larger_feed_is_read_and_shuffled_by_more_tasks(spark, scratch, monkey
     assert [int(session.conf.get(n)) for n in names] == grown
 
 
+def test_a_feed_that_compresses_well_is_divided_by_its_rows(spark, scratch, monkeypatch):
+    session = spark.newSession()
+    feed(session, scratch, logs=[(i, 0, {"type": "startup"}) for i in range(100)])
+    monkeypatch.setattr("shopstream.sources.tables.TASK_ROWS", 1)
+    monkeypatch.setattr("shopstream.sources.tables.COUNTED_BYTES", 1)
+    read_table(session, scratch, "app_log_lines")
+    assert session.conf.get("spark.sql.files.minPartitionNum") == "100"
+
+
 @pytest.mark.parametrize("named, kept", [("128m", f"{16 << 20}b"), ("8m", "8m")])
 def test_a_larger_feed_is_not_merged_into_large_partitions(spark, scratch, monkeypatch, named, kept):
     session, size = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
