coupon_abuse_sessions: compute events once and place them in bursts once

Symptom: The query wrote and read many times its input in shuffles, as every event was parsed, de-duplicated and sorted several times.
Evidence: The bursts had three consumers, and each of them shuffled the events twice with different columns: 694 MB written, 1,095 MB read and 8.3 million rows scanned for 0.06 GB of logs.
Fix: The shuffle carries only the columns of the rule, with the account of claims alone. Both steps that place events in bursts now need the same columns, so Spark reuses the de-duplicated lines. Accounts are counted per burst in a window and listed for flagged bursts only, which replaces two joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1413 -> 920 s, shuffle 6.85 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.64 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 243 -> 218 MB; at 6 GB of input CPU 8417 -> 3642 s, shuffle 47.86 -> 16.91 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 3.86 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 303 -> 218 MB; with hot keys, at 1 GB of input CPU 1748 -> 697 s, shuffle 6.85 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.64 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 243 -> 218 MB.

@@ -187,6 +187,10 @@ def assign_sessions(
     log of a bucket is compared with the last log of the key's previous bucket,
     and a session that runs over a bucket edge carries its start forward from a
     per-bucket summary.  The result does not depend on ``bucket_ms``.
+
+    The summary needs only the key, ts and ``order``.  Where ``logs`` are costly
+    to compute, ``order`` should name a column made from all others that are
+    read: Spark then computes both inputs from the same shuffled rows.
     """
     bucketed = logs.withColumn("_bucket", F.floor(F.col("ts") / F.lit(bucket_ms)))
     w = Window.partitionBy(key, "_bucket").orderBy("ts", order)

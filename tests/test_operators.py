@@ -112,6 +112,29 @@ def test_gap_of_exactly_the_limit_continues_a_session(spark):
 # -- coupon alerts ------------------------------------------------------------
 
 
+def _final_plan(df):
+    """The lines of the plan that ran, once the rows have been collected."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].split("\n")
+
+
+def _shuffles(plan, keys):
+    """Shuffles by ``keys`` that were written, without those read again."""
+    return [x for x in plan if f"Exchange hashpartitioning({keys}#" in x and "ReusedExchange" not in x]
+
+
+def test_bursts_are_flagged_from_logs_that_are_computed_once(spark):
+    # Made-up bodies. Burst a crosses two bucket edges; b has a click, c two accounts only, d a gap of more than 30 seconds.
+    told = [("a", f"u{i % 4}", "coupon", 25_000 * i) for i in range(50)] + [("a", None, "coupon", 10), ("a", "u9", None, 20), ("a", "u8", "addCart", 30)]
+    told += [("b", f"u{i}", "coupon", i) for i in range(3)] + [("b", "u1", "clickItem", 30_002)]
+    told += [("c", "u1", "coupon", 0), ("c", "u2", "coupon", 0), ("c", None, "coupon", 0)]
+    told += [("d", "u1", "coupon", 0), ("d", "u2", "coupon", 0), ("d", "u3", "coupon", 30_001)]
+    rows = [(i, T + at, json.dumps({"mid": m, "uid": u, "evid": e})) for i, (m, u, e, at) in enumerate(told)]
+    rows += rows[:20] + [(1000 + i, None, json.dumps({"mid": "e", "uid": f"u{i}", "evid": "coupon"})) for i in range(3)]
+    got = alerts.coupon_abuse_sessions(applogs.event_logs(lines_df(spark, rows)))
+    assert [tuple(r) for r in got.collect()] == [("a", T, T + 49 * 25_000, ["u0", "u1", "u2", "u3"], 51)]
+    assert len(_shuffles(_final_plan(got), "line_id")) == 1
+
+
 def _events(spark, rows):
     return spark.createDataFrame(rows, "line_id long, mid string, uid string, evid string, itemid string, ts long")
 
