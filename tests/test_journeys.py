@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -63,3 +64,23 @@ def test_window_history_agrees_with_alerting_windows(spark):
     assert sum(r.events for r in history) == 6 * 7
     alerting = {(r.window_start, r.n_accounts) for r in alerts.coupon_alert_windows(events).collect()}
     assert alerting and {(r.window_start, r.n_accounts) for r in history if r.alerts} == alerting
+
+
+def test_window_history_counts_every_window_with_one_shuffle(spark):
+    rng, slot, rows = random.Random(3), 5_000, []
+    for mid, n, reach in (("busy", 400, 1_500_000), ("calm", 60, 3_000_000), (None, 5, 60_000)):
+        rows += [(mid, rng.choice([None, "u1", "u2", "u3", "u4"]), rng.choice([None, "coupon", "coupon", "clickItem", "Coupon"]),
+                  NOON - 600_000 + rng.randrange(reach)) for _ in range(n)]
+    rows += rows[:3] + [("calm", "u1", "coupon", None)]
+    want = {}
+    for mid, uid, evid, ts in rows:
+        for start in range(ts // slot - 5, ts // slot + 1) if ts is not None else ():
+            events, claims, accounts, clicks = want.get((mid, start), (0, 0, frozenset(), 0))
+            claim = evid == "coupon"
+            want[mid, start] = (events + 1, claims + claim, accounts | ({uid} - {None} if claim else set()), clicks + (evid == "clickItem"))
+    history = alerts.alert_window_history(spark.createDataFrame(rows, "mid string, uid string, evid string, ts long"))
+    got = [(r.mid, int(r.window_start.timestamp() * 1000) // slot, r.events, r.claims, r.n_accounts, r.clicks, r.alerts) for r in history.collect()]
+    assert sorted(got, key=str) == sorted(
+        ((m, s, e, c, len(a), k, len(a) >= 3 and k == 0) for (m, s), (e, c, a, k) in want.items()), key=str)
+    plan = history._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
