@@ -31,6 +31,8 @@ from shopstream.functions import (
     mask_phone,
     is_json_object,
     ms_to_timestamp,
+    parse_object,
+    parsed_object,
     to_amount,
     utc_date_of_ms,
 )
@@ -165,13 +167,19 @@ def read_topic_rows(spark: SparkSession, topics_root: str) -> DataFrame:
 
 
 def start_log_quarantine(lines: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep arriving lines that cannot be parsed or name no device, with the reason."""
-    mid = F.from_json(F.col("body"), "mid string")["mid"]
+    """Keep arriving lines that cannot be parsed or name no device, with the reason.
+
+    The filter works on values read from one parse of the body: Spark would else
+    move it below the parse and read the body anew for each condition.
+    """
+    columns = ["line_id", "received_ms", "body"]
+    read = F.struct(is_json_object("body", F.col("_f")).alias("_is_object"), parsed_object(F.col("_f"))["mid"].alias("_mid"))
+    parsed = lines.select(*columns, parse_object("body", "mid string").alias("_f")).select(*columns, F.inline(F.array(read)))
     reason = (
-        F.when(~is_json_object("body"), F.lit("not_json"))
-        .when(mid.isNull() | (mid == F.lit("")), F.lit("no_mid"))
+        F.when(~F.col("_is_object"), F.lit("not_json"))
+        .when(F.col("_mid").isNull() | (F.col("_mid") == F.lit("")), F.lit("no_mid"))
     )
-    rejected = lines.select("line_id", reason.alias("reason"), "received_ms", "body").where(F.col("reason").isNotNull())
+    rejected = parsed.select("line_id", reason.alias("reason"), "received_ms", "body").where(F.col("reason").isNotNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch_partition(batch, out_path, batch_id, [])

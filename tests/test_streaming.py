@@ -96,3 +96,19 @@ def test_compacting_a_stream_table_keeps_its_rows(spark, scratch):
     land(spark, landing, "f3", [(4, T + 500, '{"mid":"a","type":"startup"}')])
     jobs.start_dau(stream_of(spark, landing), table, ckpt, trigger=ONCE).awaitTermination()
     assert {r.mid: r.line_id for r in jobs.read_dau(spark, table).collect()} == {"a": 4, "b": 2}
+
+
+def test_quarantine_keeps_unreadable_lines_and_parses_each_body_once(spark, scratch):
+    # Made-up bodies: readable ones, some without a device, and damaged or foreign text.
+    bodies = {'{"mid":"a"}': None, '{"mid":7}': None, '{"mid":{}}': None, '{"mid":" "}': None, '{"mid":"","mid":"a"}': None,
+              '{"mid":""}': "no_mid", '{"mid":null}': "no_mid", '{"uid":"1"}': "no_mid", "{}": "no_mid", '{"mid":"a","mid":""}': "no_mid",
+              '{"mid":"a"': "not_json", "text": "not_json", "": "not_json", '[{"mid":"a"}]': "not_json", "{'mid':'a'}": "not_json",
+              '{"mid":"a"},{"mid":"b"}': "not_json", '{"mid":"a"} x': "not_json", "null": "not_json", None: "not_json"}
+    rows = [(i, T, body) for i, body in enumerate(bodies)]
+    land(spark, f"{scratch}/landing", "f1", [*rows, rows[5]])
+    query = jobs.start_log_quarantine(stream_of(spark, f"{scratch}/landing"), f"{scratch}/rejects", f"{scratch}/ckpt", trigger=ONCE)
+    query.awaitTermination()
+    got = [(r.line_id, r.reason, r.body) for r in spark.read.parquet(f"{scratch}/rejects").collect()]
+    want = [(i, bodies[body], body) for i, _, body in [*rows, rows[5]] if bodies[body]]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert query._jsq.explainInternal(False).count("from_json") == 1
